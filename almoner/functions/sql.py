@@ -52,3 +52,13 @@ def age_group(col: str) -> str:
 
 def money(expr: str = "amount") -> str:
     return f"CAST(sum(CAST({expr} AS DECIMAL(18,4))) AS DOUBLE)"
+
+
+def first_rows(table: str, key: str, order: list[str]) -> str:
+    """One row per non-NULL key: the smallest in ``order`` (each ascending, NULL first)."""
+    by = ", ".join(f"{c} ASC NULLS FIRST" for c in order)
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {by}) AS _rn "
+            f"FROM {table} WHERE {key} IS NOT NULL) WHERE _rn = 1)")
+
+
+DIM_PROJECT = f"dim_project AS (SELECT project_id, project_name, region AS region_id FROM {first_rows('projects', 'project_id', ['project_name', 'region'])})"
