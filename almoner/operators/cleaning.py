@@ -146,3 +146,33 @@ def deduplicate_donations(gifts: DataFrame) -> DataFrame:
 __all__ = ["MAX_AMOUNT", "deduplicate_donations", "missing_key_counts", "missing_key_rows",
            "quarantine_donations", "quarantine_shifts", "shift_durations", "silver_donations",
            "silver_shifts", "stamp_ingest", "valid_gifts", "worked_shifts"]
+
+
+def _sql():
+    from almoner.functions.sql import SHIFT_TIMES, VALID_AMOUNT, VALID_GIFTS
+    clock = "TIMESTAMP '2025-01-01 00:00:00'"
+    donations_cols = ("donation_id, donor_id, donor_name, project_id, campaign_id, amount, donation_date, currency, "
+                      "region AS donor_region, donation_method, file_landed_at")
+    shift_cols = "shift_id, volunteer_id, project_id, shift_date, start_ts, end_ts, shift_duration_hours, file_landed_at"
+    silver_d = f"WITH {VALID_GIFTS} SELECT *, {clock} AS ingest_timestamp FROM valid_gifts"
+    quarantine_d = (f"SELECT {donations_cols}, CASE WHEN amount IS NULL THEN 'Missing amount' ELSE 'Invalid amount' END "
+                    f"AS error, {clock} AS ingest_timestamp FROM donations WHERE NOT coalesce({VALID_AMOUNT}, false)")
+    durations = f"WITH {SHIFT_TIMES} SELECT {shift_cols} FROM shift_durations"
+    silver_s = f"WITH {SHIFT_TIMES} SELECT {shift_cols}, {clock} AS ingest_timestamp FROM worked_shifts"
+    quarantine_s = (f"WITH {SHIFT_TIMES} SELECT {shift_cols}, CASE WHEN shift_duration_hours IS NULL "
+                    f"THEN 'Missing shift time' ELSE 'Invalid shift duration' END AS error, {clock} AS ingest_timestamp "
+                    f"FROM shift_durations WHERE coalesce(shift_seconds <= 0, true)")
+    keys = (("projects", "project_id"), ("campaigns", "campaign_id"), ("volunteers", "volunteer_id"),
+            ("beneficiaries", "beneficiary_id"), ("transactions", "transaction_id"), ("crm_data", "donor_id"))
+    missing = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, 'Missing primary key' AS error, count(*) FILTER (WHERE {k} IS NULL)::BIGINT "
+        f"AS row_count FROM {t}" for t, k in keys)
+    dedup = (f"WITH {VALID_GIFTS} SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY donation_id "
+             "ORDER BY file_landed_at DESC, " + ", ".join(f"{c} NULLS FIRST" for c in DEDUP_TIE_BREAK)
+             + ") AS _rn FROM valid_gifts WHERE donation_id IS NOT NULL) WHERE _rn = 1 "
+             "UNION ALL SELECT * FROM valid_gifts WHERE donation_id IS NULL")
+    return silver_d, quarantine_d, durations, silver_s, quarantine_s, missing, dedup
+
+
+(SILVER_DONATIONS_SQL, QUARANTINE_DONATIONS_SQL, SHIFT_DURATIONS_SQL, SILVER_SHIFTS_SQL, QUARANTINE_SHIFTS_SQL,
+ MISSING_KEY_ROWS_SQL, DEDUPLICATE_DONATIONS_SQL) = _sql()

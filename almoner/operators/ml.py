@@ -147,3 +147,42 @@ def predict_churn(gifts: DataFrame, as_of: dt.date = AS_OF, horizon_days: int =
     model = logistic_pipeline(CHURN_FEATURES, max_iter=100, reg_param=0.0).fit(train)
     current = donor_profile_features(gifts, as_of)
     return likelihood(model, current, "churn_likelihood").select("donor_id", "churn_likelihood")
+
+
+def _features_sql() -> str:
+    from almoner.operators.marts import DONOR_FEATURES_SQL
+    return DONOR_FEATURES_SQL
+
+
+SCORE_DONORS_SQL = f"WITH features AS ({_features_sql()}) {SCORE_DONORS_SQL_BODY}"
+
+HIGH_VALUE_DONORS_SQL = f"""
+WITH scored AS ({SCORE_DONORS_SQL})
+SELECT donor_id, donor_name, high_value_likelihood, total_donations, donation_count FROM scored
+WHERE donor_id IS NOT NULL AND donor_name IS NOT NULL AND high_value_likelihood > 0.5
+ORDER BY high_value_likelihood DESC, donor_id, donor_name
+"""
+
+LABEL_HIGH_VALUE_SQL = f"""
+WITH f AS ({_features_sql()})
+SELECT donor_id, donor_name, total_donations, donation_count, CAST(total_donations > 1000 AS INT) AS label FROM f
+"""
+
+
+def _profile_sql() -> str:
+    from almoner.functions.sql import VALID_GIFTS
+    return f"""
+WITH {VALID_GIFTS},
+g AS (SELECT * FROM valid_gifts WHERE donor_id IS NOT NULL AND donation_date IS NOT NULL
+      AND donation_date < TIMESTAMP '2025-01-02 00:00:00'),
+latest AS (SELECT donor_id, donor_region FROM (SELECT *, row_number() OVER (PARTITION BY donor_id
+           ORDER BY donation_date DESC, donation_id DESC NULLS LAST, donor_region DESC NULLS LAST) AS _rn FROM g)
+           WHERE _rn = 1)
+SELECT g.donor_id, count(*)::BIGINT AS donation_count, count(DISTINCT campaign_id)::BIGINT AS campaign_count,
+       CAST(DATE '2025-01-01' - CAST(max(donation_date) AS DATE) AS INT) AS days_since_last,
+       any_value(latest.donor_region) AS donor_region
+FROM g JOIN latest ON g.donor_id = latest.donor_id GROUP BY g.donor_id
+"""
+
+
+DONOR_PROFILE_FEATURES_SQL = _profile_sql()

@@ -344,7 +344,8 @@ once AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY
            amount NULLS FIRST, donation_date NULLS FIRST, currency NULLS FIRST, donor_region NULLS FIRST,
            donation_method NULLS FIRST) AS _rn FROM valid_gifts WHERE donation_id IS NOT NULL) WHERE _rn = 1),
 tx AS (SELECT donation_id, status FROM (SELECT *, row_number() OVER (PARTITION BY donation_id
-         ORDER BY transaction_date DESC NULLS LAST, transaction_id DESC NULLS LAST) AS _rn
+         ORDER BY transaction_date DESC NULLS LAST, transaction_id DESC NULLS LAST,
+         payment_provider DESC NULLS LAST, status DESC NULLS LAST) AS _rn
        FROM transactions WHERE donation_id IS NOT NULL) WHERE _rn = 1)
 SELECT CASE WHEN tx.donation_id IS NULL THEN 'no_transaction'
             WHEN lower(trim(tx.status)) = 'success' THEN 'paid'

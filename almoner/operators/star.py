@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import age_group, first_by_order, money_partial, percent
+from almoner.functions.sql import DIM_PROJECT, SHIFT_TIMES, VALID_GIFTS, first_rows, money, pct
+from almoner.functions.sql import age_group as sql_age_group
 from almoner.operators import marts
 from almoner.operators.cleaning import deduplicate_donations
 
@@ -115,7 +117,11 @@ def dim_donor(gifts: DataFrame, crm: DataFrame, as_of=marts.AS_OF) -> DataFrame:
 
 
 def latest_transactions(transactions: DataFrame) -> DataFrame:
-    """Per donation id, the latest attempt: greatest transaction_date (NULL last), then greatest id."""
+    """Per donation id, the latest attempt: greatest transaction_date (NULL last), then greatest id.
+
+    Attempts equal in both (repeated keys) are told apart by the greatest provider, then status,
+    so the choice never depends on row order.
+    """
     keyed = transactions.filter(F.col("donation_id").isNotNull())
     latest = keyed.groupBy("donation_id").agg(
         F.max(F.struct(F.col("transaction_date").isNotNull().alias("d0"), F.col("transaction_date").alias("d1"),
@@ -159,3 +165,67 @@ FACT_REFERENCES = (("donor_id", "dim_donor", "donor_id"), ("project_id", "dim_pr
                    ("campaign_id", "dim_campaign", "campaign_id"),
                    ("payment_provider_id", "dim_payment_provider", "payment_provider_id"),
                    ("region_id", "dim_region", "region_id"))
+
+
+DIM_DATE_SQL = f"""
+WITH {VALID_GIFTS},
+span AS (SELECT min(CAST(donation_date AS DATE)) AS lo, max(CAST(donation_date AS DATE)) AS hi
+         FROM valid_gifts WHERE donation_date IS NOT NULL),
+days AS (SELECT CAST(unnest(range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM span WHERE lo IS NOT NULL)
+SELECT d AS date, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, CAST(day(d) AS INT) AS day,
+       strftime(d, '%B') AS month_name, CAST(quarter(d) AS INT) AS quarter
+FROM days
+"""
+
+DIM_PAYMENT_PROVIDER_SQL = f"""
+SELECT payment_provider AS payment_provider_id, payment_provider AS provider_name,
+       {pct("count(*) FILTER (WHERE status = 'Success')", 'count(*)')} AS success_rate
+FROM transactions WHERE payment_provider IS NOT NULL GROUP BY payment_provider
+"""
+
+DIM_REGION_SQL = """
+SELECT DISTINCT region AS region_id, region AS region_name FROM projects WHERE region IS NOT NULL
+"""
+
+DIM_PROJECT_SQL = f"WITH {DIM_PROJECT} SELECT * FROM dim_project"
+
+DIM_CAMPAIGN_SQL = f"""
+WITH {VALID_GIFTS},
+c AS {first_rows('campaigns', 'campaign_id', CAMPAIGN_COLUMNS)},
+m AS (SELECT campaign_id, {money()} AS raised FROM valid_gifts WHERE campaign_id IS NOT NULL GROUP BY campaign_id)
+SELECT c.campaign_id, c.title, c.project_id, c.start_date, c.end_date, c.target_amount,
+       {pct('m.raised', 'c.target_amount')} AS percent_target_achieved
+FROM c LEFT JOIN m ON c.campaign_id = m.campaign_id
+"""
+
+DIM_VOLUNTEER_SQL = f"""
+WITH {SHIFT_TIMES},
+v AS {first_rows('volunteers', 'volunteer_id', ['name', 'age', 'join_date', 'project'])},
+h AS (SELECT volunteer_id, sum(shift_seconds) AS secs FROM worked_shifts GROUP BY volunteer_id)
+SELECT v.volunteer_id, v.name, v.age, {sql_age_group('v.age')} AS age_group, coalesce(h.secs, 0) / 3600.0 AS total_hours
+FROM v LEFT JOIN h ON v.volunteer_id = h.volunteer_id
+"""
+
+DIM_BENEFICIARY_SQL = f"""
+SELECT beneficiary_id, project_id, age, aid_type
+FROM {first_rows('beneficiaries', 'beneficiary_id', ['project_id', 'age', 'aid_type', 'name', 'location'])}
+"""
+
+DIM_DONOR_SQL = f"""
+WITH {VALID_GIFTS},
+crm AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY donor_id ORDER BY
+          last_contact_date DESC NULLS LAST, email ASC NULLS LAST, donor_name ASC NULLS LAST) AS _rn
+        FROM crm_data WHERE donor_id IS NOT NULL) WHERE _rn = 1),
+names AS (SELECT donor_id, min(donor_name) AS gift_name FROM valid_gifts WHERE donor_id IS NOT NULL GROUP BY donor_id),
+eng AS (SELECT donor_id, sum(score) AS score FROM (
+          SELECT d.donor_id, (CASE WHEN DATE '2025-01-01' - CAST(max(c.last_contact_date) AS DATE) < 30 THEN 3
+                  WHEN DATE '2025-01-01' - CAST(max(c.last_contact_date) AS DATE) < 90 THEN 2 ELSE 1 END * count(*)) AS score
+          FROM valid_gifts d JOIN crm_data c ON d.donor_id = c.donor_id GROUP BY d.donor_id, d.donor_name, c.email)
+        GROUP BY donor_id),
+ids AS (SELECT donor_id FROM names UNION SELECT donor_id FROM crm)
+SELECT ids.donor_id, CASE WHEN crm.donor_id IS NOT NULL THEN crm.donor_name ELSE names.gift_name END AS donor_name,
+       crm.email, crm.last_contact_date, CAST(eng.score AS INT) AS engagement_score
+FROM ids LEFT JOIN crm ON ids.donor_id = crm.donor_id LEFT JOIN names ON ids.donor_id = names.donor_id
+LEFT JOIN eng ON ids.donor_id = eng.donor_id
+"""
