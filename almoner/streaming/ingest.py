@@ -152,7 +152,6 @@ def quarantine_events(df: DataFrame, table: str) -> DataFrame:
     else:
         rows = cleaning.shift_durations(df)
         error = cleaning.shift_error()
-        error = F.when(F.col("shift_seconds").isNull() | (F.col("shift_seconds") <= 0), error)
     return rows.select(F.lit(table).alias("table_name"), F.to_date("file_landed_at").alias("arrival_date"),
                        error.alias("error"))
 
@@ -180,3 +179,43 @@ def daily_quarantine_view(counts: DataFrame) -> DataFrame:
     return (counts.withColumn("input_count", F.sum("row_count").over(day).cast("bigint"))
             .filter(F.col("error").isNotNull())
             .select("table_name", "arrival_date", "error", "row_count", "input_count"))
+
+
+def _quarantine_counts_sql() -> str:
+    from almoner.functions.sql import SHIFT_TIMES, VALID_AMOUNT
+    return f"""
+WITH {SHIFT_TIMES},
+events AS (
+  SELECT 'donations' AS table_name, CAST(file_landed_at AS DATE) AS arrival_date,
+         CASE WHEN amount IS NULL THEN 'Missing amount' WHEN NOT ({VALID_AMOUNT}) THEN 'Invalid amount' END AS error
+  FROM donations
+  UNION ALL
+  SELECT 'volunteer_shifts', CAST(file_landed_at AS DATE),
+         CASE WHEN shift_duration_hours IS NULL THEN 'Missing shift time'
+              WHEN shift_seconds <= 0 THEN 'Invalid shift duration' END
+  FROM shift_durations),
+counts AS (SELECT table_name, arrival_date, error, count(*)::BIGINT AS row_count FROM events GROUP BY ALL)
+SELECT * FROM (SELECT table_name, arrival_date, error, row_count,
+                      (sum(row_count) OVER (PARTITION BY table_name, arrival_date))::BIGINT AS input_count FROM counts)
+WHERE error IS NOT NULL
+"""
+
+
+def _ingest_counts_sql() -> str:
+    from almoner.functions.sql import SHIFT_TIMES, VALID_AMOUNT
+    parts = [f"SELECT 'donations' AS table_name, 'silver' AS layer, count(*) FILTER (WHERE coalesce({VALID_AMOUNT}, false))"
+             f"::BIGINT AS row_count FROM donations",
+             f"SELECT 'donations', 'errors', count(*) FILTER (WHERE NOT coalesce({VALID_AMOUNT}, false))::BIGINT FROM donations",
+             "SELECT 'volunteer_shifts', 'silver', count(*) FILTER (WHERE shift_seconds > 0)::BIGINT FROM shift_durations",
+             "SELECT 'volunteer_shifts', 'errors', count(*) FILTER (WHERE coalesce(shift_seconds <= 0, true))::BIGINT "
+             "FROM shift_durations"]
+    for spec in RAW_TABLES:
+        if spec.name in ("donations", "volunteer_shifts"):
+            continue
+        parts.append(f"SELECT '{spec.name}', 'silver', count(*)::BIGINT FROM {spec.name}")
+        parts.append(f"SELECT '{spec.name}', 'errors', count(*) FILTER (WHERE {spec.key} IS NULL)::BIGINT FROM {spec.name}")
+    return f"WITH {SHIFT_TIMES}\n" + "\nUNION ALL\n".join(parts)
+
+
+DAILY_QUARANTINE_COUNTS_SQL = _quarantine_counts_sql()
+STREAM_INGEST_COUNTS_SQL = _ingest_counts_sql()

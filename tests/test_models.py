@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from pyspark.sql import functions as F
 
 from almoner.operators import star
