@@ -1,4 +1,4 @@
-"""Shared fragments for the reference SQL that states what several queries return.
+"""Shared fragments for the checking SQL that states what several queries return.
 
 Each query's SQL is self-contained (DuckDB dialect) over the raw tables registered as
 views under their own names, so it can check the Spark result independently.

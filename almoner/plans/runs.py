@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +42,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def run_all(writes: dict[str, Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs, so small tables do not leave the cluster idle.
+
+    Waits for all of them and then fails the run with the first error, naming the table.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+    for name, future in futures.items():
+        if future.exception() is not None:
+            raise RuntimeError(f"writing {name} failed") from future.exception()
+
+
 def write_silver(spark: SparkSession, raw_root: str, root: str, now=RUN_CLOCK) -> None:
     """Batch build of silver and error tables (the streaming ingest does the same incrementally)."""
     t = RawTables(spark, raw_root)
+    writes = {}
     for spec in RAW_TABLES:
         good, bad = split_table(getattr(t, spec.name), spec.name, now)
-        parquet_append(good, silver_path(root, spec.name))
-        parquet_append(bad, errors_path(root, spec.name))
+        writes[spec.name] = lambda df=good, name=spec.name: parquet_append(df, silver_path(root, name))
+        writes[f"{spec.name} errors"] = lambda df=bad, name=spec.name: parquet_append(df, errors_path(root, name))
+    run_all(writes)
 
 
 def read_silver(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -85,8 +101,8 @@ def gold_frames(spark: SparkSession, silver: dict[str, DataFrame], model_dir: st
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str, model_dir: str) -> DataFrame:
     """Overwrite every gold mart as Parquet; any failure stops the run. Reports rows written."""
     frames = gold_frames(spark, silver_tables(spark, silver_root), model_dir)
-    for name, df in frames.items():
-        parquet_overwrite(df, f"{gold_root}/{name}")
+    run_all({name: (lambda df=df, name=name: parquet_overwrite(df, f"{gold_root}/{name}"))
+             for name, df in frames.items()})
     return _union([scan_parquet(spark, f"{gold_root}/{name}").select(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name in frames])
 
@@ -116,9 +132,11 @@ def publish_gold(spark: SparkSession, gold_root: str, url: str, properties: dict
 def validate_layer(spark: SparkSession, tables: dict[str, DataFrame], findings_root: str, checked_at) -> DataFrame:
     """Append rows whose first column is NULL to ``<table>_validation`` and count them per table."""
     clock = F.lit(checked_at).cast("timestamp")
+    writes = {}
     for name, df in tables.items():
         found = quality.missing_key_findings(df.drop("ingest_timestamp"), name).withColumn("ingest_timestamp", clock)
-        parquet_append(found, f"{findings_root}/{name}_validation")
+        writes[name] = lambda found=found, name=name: parquet_append(found, f"{findings_root}/{name}_validation")
+    run_all(writes)
     return quality.missing_key_summary(tables)
 
 
@@ -183,8 +201,8 @@ def load_star(spark: SparkSession, silver_root: str, gold_root: str, warehouse_r
     gifts = silver["donations"].drop("ingest_timestamp")
     predictions = scan_parquet(spark, f"{gold_root}/predicted_donations")
     dims, fact = star_frames(gifts, silver, predictions)
-    for name, df in dims.items():
-        parquet_overwrite(df, f"{warehouse_root}/{name}")
+    run_all({name: (lambda df=df, name=name: parquet_overwrite(df, f"{warehouse_root}/{name}"))
+             for name, df in dims.items()})
     parquet_overwrite(fact, f"{warehouse_root}/fact_donations")
     written = {name: scan_parquet(spark, f"{warehouse_root}/{name}") for name in [*dims, "fact_donations"]}
     rows = []

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a gold table. Spark writes new files and commits them as one job."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -15,7 +17,13 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
 
 
 def parquet_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add rows to a table without touching existing files (bronze, findings, logs)."""
+    """Add rows to a table without touching existing files (bronze, findings, logs).
+
+    A partitioned append first rebalances rows by the partition columns: adaptive execution
+    then packs small folders into few files and splits a skewed folder over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

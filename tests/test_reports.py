@@ -1,4 +1,4 @@
-"""Dashboards, quality checks and landing steps against their reference SQL."""
+"""Dashboards, quality checks and landing steps against their checking SQL."""
 
 from __future__ import annotations
 

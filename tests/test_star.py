@@ -1,4 +1,4 @@
-"""Star-schema dimensions against their reference SQL; fact laws."""
+"""Star-schema dimensions against their checking SQL; fact laws."""
 
 from __future__ import annotations
 
