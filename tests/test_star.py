@@ -54,3 +54,10 @@ def test_fact_payment_columns_match_sql(spark, medium):
     """
     fact = warehouse.fact_donations(spark, medium).drop("volunteer_id", "beneficiary_id", "high_value_likelihood")
     assert_same_rows(rows_of_spark(fact), rows_of_sql(duck(medium), sql))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_dimension_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_sql(duck(odd), sql))
