@@ -355,3 +355,23 @@ SELECT CASE WHEN tx.donation_id IS NULL THEN 'no_transaction'
 FROM once LEFT JOIN tx ON once.donation_id = tx.donation_id
 GROUP BY 1
 """
+
+
+def currency_mix(gifts: DataFrame) -> DataFrame:
+    """Valid gifts and money per currency code as stored, with each currency's share of gifts.
+
+    Amounts are never converted, so any currency other than the reporting one marks totals
+    that mix currencies; lower-case and NULL codes show up as their own rows.
+    """
+    all_gifts = gifts.select(F.count(F.lit(1))).scalar()
+    return (gifts.groupBy("currency")
+            .agg(F.count(F.lit(1)).alias("donation_count"), money_sum("amount").alias("total_amount"))
+            .withColumn("gift_share_pct", percent(F.col("donation_count"), all_gifts)))
+
+
+CURRENCY_MIX_SQL = f"""
+WITH {VALID_GIFTS}
+SELECT currency, count(*)::BIGINT AS donation_count, {money()} AS total_amount,
+       {pct('count(*)', '(SELECT count(*) FROM valid_gifts)')} AS gift_share_pct
+FROM valid_gifts GROUP BY currency
+"""

@@ -88,3 +88,7 @@ def donor_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def donor_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.donor_identity_clusters(RawTables(spark, root).crm_data)
+
+
+def currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.currency_mix(_gifts(spark, root))
