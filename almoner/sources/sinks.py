@@ -39,15 +39,23 @@ def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None
     df.write.jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
 
 
-def stream_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table; the checkpoint makes restarts exactly-once."""
+def stream_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  every: str | None = None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table; the checkpoint makes restarts exactly-once.
+
+    ``available_now`` drains what has arrived and stops; otherwise the query keeps running,
+    starting a micro-batch ``every`` interval (or as soon as the previous one ends).
+    """
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
 
 
-def stream_quarantine(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_quarantine(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                      every: str | None = None) -> StreamingQuery:
     """Append a stream's error rows under their own checkpoint."""
-    return stream_append(df, path, checkpoint, available_now)
+    return stream_append(df, path, checkpoint, available_now, every)

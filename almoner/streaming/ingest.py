@@ -69,19 +69,30 @@ def errors_path(root: str, table: str) -> str:
 
 
 def start_ingest(spark: SparkSession, source: str, root: str, now=None, tables=RAW_TABLES,
-                 available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
+                 every: str | None = None) -> list[StreamingQuery]:
     """Start one valid and one error query per table (sixteen for the eight tables)."""
     queries = []
     for spec in tables:
         stream = read_stream(spark, source, spec.name, max_files_per_trigger)
         good, bad = split_table(stream, spec.name, now)
         queries.append(stream_append(good, silver_path(root, spec.name), f"{root}/checkpoints/{spec.name}",
-                                     available_now))
+                                     available_now, every))
         queries.append(stream_quarantine(bad, errors_path(root, spec.name), f"{root}/checkpoints/errors_{spec.name}",
-                                         available_now))
+                                         available_now, every))
     return queries
 
 
+def ingest_continuously(spark: SparkSession, source: str, root: str, every: str = "1 minute",
+                        tables=RAW_TABLES) -> list[StreamingQuery]:
+    """Run the sixteen ingest queries as a service, stamping each micro-batch with its own time.
+
+    Returns the running queries; a service waits on ``spark.streams.awaitAnyTermination()``
+    and restarts with the same checkpoints after a failure.
+    """
+    return start_ingest(spark, source, root, None, tables, available_now=False, every=every)
+
+
 def ingest_all(spark: SparkSession, source: str, root: str, now=None, tables=RAW_TABLES,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain every arrived file of every table into silver and errors, then report rows written.

@@ -60,3 +60,25 @@ def test_quarantine_counts_match_sql(spark, medium, tmp_path):
     run = str(tmp_path / uuid.uuid4().hex[:8])
     got = ingest.stream_quarantine_counts(spark, medium, f"{run}/out", f"{run}/ckpt")
     assert_same_rows(rows_of_spark(got), rows_of_sql(duck(medium), ingest.DAILY_QUARANTINE_COUNTS_SQL))
+
+
+def test_continuous_ingest_picks_up_new_files(spark, small, tmp_path):
+    run = str(tmp_path / uuid.uuid4().hex[:8])
+    stage, root = f"{run}/stage", f"{run}/lake"
+    tables = [t for t in RAW_TABLES if t.name in ("donations", "projects")]
+    for spec in tables:
+        _land(spark, small, stage, spec.name, [2021])
+    queries = ingest.ingest_continuously(spark, stage, root, every="1 second", tables=tables)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        _land(spark, small, stage, "donations", [2022, 2023, 2024, 2025])
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    counts = {(r.table_name, r.layer): r.row_count for r in ingest.written_counts(spark, root, tables).collect()}
+    raw = read_raw(spark, small, "donations")
+    assert counts[("donations", "silver")] + counts[("donations", "errors")] == raw.count()
+    assert counts[("projects", "silver")] == read_raw(spark, small, "projects").count()
