@@ -80,7 +80,7 @@ def gold_frames(spark: SparkSession, silver: dict[str, DataFrame], model_dir: st
     """The twelve marts from silver; the donor model is trained, saved and reloaded before scoring."""
     gifts = silver["donations"].drop("ingest_timestamp")
     shifts = silver["volunteer_shifts"]
-    model = ml.persist_model(ml.train_high_value(ml.label_high_value(marts.donor_activity(gifts))),
+    model = ml.persist_model(ml.train_high_value(ml.label_high_value(marts.donor_features(gifts))),
                              f"{model_dir}/high_value_donor_model")
     return {
         "donations_per_project": marts.donations_per_project(gifts, silver["projects"]),
@@ -236,7 +236,7 @@ def build_star_schema(spark: SparkSession, raw_root: str) -> DataFrame:
 def train_and_score(spark: SparkSession, silver_root: str, gold_root: str, model_dir: str) -> DataFrame:
     """Label, train, save, reload and score donor groups into the predicted_donations mart."""
     gifts = read_silver(spark, silver_root, "donations").drop("ingest_timestamp")
-    labelled = ml.label_high_value(marts.donor_activity(gifts))
+    labelled = ml.label_high_value(marts.donor_features(gifts))
     model = ml.persist_model(ml.train_high_value(labelled), f"{model_dir}/high_value_donor_model")
     parquet_overwrite(ml.predicted_donations(marts.donor_features(gifts), model), f"{gold_root}/predicted_donations")
     scored = scan_parquet(spark, f"{gold_root}/predicted_donations")
