@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from almoner.session import new_run_dir
+
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a gold table. Spark writes new files and commits them as one job."""
@@ -30,6 +32,17 @@ def parquet_append(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Cuts the lineage: later jobs read files that every executor reaches, whatever executors
+    are lost meanwhile, and the planner knows the size of what it reads.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Replace a table in a relational database; errors propagate so a failed publish stops the run.
 
