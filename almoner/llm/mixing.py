@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,22 @@ def _features(documents: DataFrame, text: str) -> DataFrame:
         "_variety": let(words(F.col(text)), lambda w: share(F.size(F.array_distinct(w)), F.size(w)))})
 
 
+def _telling_terms(rows: DataFrame, domain: str, names: list[str], most: int) -> list[str]:
+    """The words whose share of documents differs most between one domain and the rest."""
+    sizes = {r[0]: r[1] for r in rows.groupBy(domain).count().collect()}
+    total = sum(sizes.values())
+    seen = rows.select(domain, F.explode("_terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(domain) == d).alias(f"n{i}") for i, d in enumerate(names)])
+    share = F.col("n") / total
+    gaps = [F.abs(F.col(f"n{i}") - sizes[d] * share) / F.sqrt(sizes[d] * share * (1 - share) + 1) for i, d in enumerate(names)]
+    strongest = F.greatest(*gaps) if len(gaps) > 1 else gaps[0]
+    ranked = seen.filter("n >= 5 and term <> ''").orderBy(strongest.desc(), "term").select("term").limit(most)
+    return [r.term for r in ranked.collect()] or ["-"]
+
+
 def train_domain_model(documents: DataFrame, labels: DataFrame, domain: str = "domain", text: str = "text",
-                       key: str = "doc_id", max_rows: int = 10_000, buckets: int = 1 << 14) -> tuple[PipelineModel, list[str]]:
-    """Multinomial logistic regression on the documents of at most about ``max_rows`` labels, and the domain names.
+                       key: str = "doc_id", max_rows: int = 10_000, terms: int = 400) -> tuple[PipelineModel, list[str]]:
+    """Multinomial logistic regression, on telling words and measures of form, over the documents of at most about ``max_rows`` labels, and the domain names.
 
     Labels without a domain or key are left out; of several for one key the alphabetically last
     counts. At least one document must have a label.
@@ -44,10 +57,10 @@ def train_domain_model(documents: DataFrame, labels: DataFrame, domain: str = "d
     names = [r[0] for r in sample.select(domain).distinct().orderBy(domain).collect()]
     if not names:
         raise ValueError("no labelled document to learn domains from")
-    labelled = _features(sample, text).withColumn(
+    labelled = staged(_features(sample, text), "domain-features").withColumn(
         "_label", F.array_position(F.array(*map(F.lit, names)), F.col(domain)).cast("double") - 1)
-    stages = [HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=buckets, binary=True),
-              VectorAssembler(inputCols=["_hashed", "_letters", "_capitals", "_variety"], outputCol="_features"),
+    stages = [CountVectorizerModel.from_vocabulary(_telling_terms(labelled, domain, names, terms), "_terms", "_counted"),
+              VectorAssembler(inputCols=["_counted", "_letters", "_capitals", "_variety"], outputCol="_features"),
               LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
                                  rawPredictionCol="_raw", predictionCol="_domain", family="multinomial", maxIter=40,
                                  regParam=1e-3)]
