@@ -69,7 +69,7 @@ def age_group(age: str | Column = "age") -> Column:
 def clock_seconds(text: str | Column) -> Column:
     """Seconds after midnight of a strict ``HH:MM:SS`` time of day (00-23, 00-59, 00-59), else NULL."""
     t = col(text)
-    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    ok = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     secs = (F.substring(t, 1, 2).cast("int") * 3600 + F.substring(t, 4, 2).cast("int") * 60
             + F.substring(t, 7, 2).cast("int"))
     return F.when(ok, secs)

@@ -128,22 +128,27 @@ DEDUP_TIE_BREAK = ("donor_id", "donor_name", "project_id", "campaign_id", "amoun
                    "currency", "donor_region", "donation_method")
 
 
-def deduplicate_donations(gifts: DataFrame) -> DataFrame:
+def latest_deliveries(gifts: DataFrame) -> DataFrame:
     """One row per non-NULL donation id: the latest delivered (greatest ``file_landed_at``).
 
-    Ties go to the row smallest in the other columns, NULL first. Rows without an id pass
-    through. Chosen with an aggregate rather than a window so a hot id is combined map-side.
+    Ties go to the row smallest in the other columns, NULL first. Chosen with an aggregate
+    rather than a window so a hot id is combined map-side.
     """
     cols = [c for c in SILVER_DONATION_COLUMNS]
     keyed = gifts.filter(F.col("donation_id").isNotNull())
     order = [F.col("file_landed_at").isNull(), -F.unix_micros("file_landed_at")]
     order += [F.col(c) for c in DEDUP_TIE_BREAK]
     payload = [c for c in cols if c != "donation_id"]
-    latest = first_by_order(keyed, ["donation_id"], order, payload).select(*cols)
-    return latest.unionByName(gifts.filter(F.col("donation_id").isNull()).select(*cols))
+    return first_by_order(keyed, ["donation_id"], order, payload).select(*cols)
+
+
+def deduplicate_donations(gifts: DataFrame) -> DataFrame:
+    """The latest delivery of every donation id; rows without an id pass through."""
+    latest = latest_deliveries(gifts)
+    return latest.unionByName(gifts.filter(F.col("donation_id").isNull()).select(*latest.columns))
 
 
-__all__ = ["MAX_AMOUNT", "deduplicate_donations", "missing_key_counts", "missing_key_rows",
+__all__ = ["MAX_AMOUNT", "deduplicate_donations", "latest_deliveries", "missing_key_counts", "missing_key_rows",
            "quarantine_donations", "quarantine_shifts", "shift_durations", "silver_donations",
            "silver_shifts", "stamp_ingest", "valid_gifts", "worked_shifts"]
 

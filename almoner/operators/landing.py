@@ -117,7 +117,7 @@ def parse_csv_lines(files: DataFrame) -> DataFrame:
     parsed = (files.withColumn("_lines", lines)
               .withColumn("header", _fields(F.get(F.col("_lines"), 0)))
               .select(*[c for c in files.columns if c != "content"], "header",
-                      F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line")))
+                      F.posexplode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines"), F.lit(1)))).alias("_pos", "_line")))
     return (parsed.withColumn("line_no", (F.col("_pos") + 1).cast("int"))
             .withColumn("fields", _fields(F.col("_line"))).drop("_pos", "_line"))
 
@@ -179,9 +179,9 @@ def landing_summary(classified: DataFrame) -> DataFrame:
                  F.count_if(F.col("change") == CHANGED).alias("backups")))
 
 
-_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Typed donation columns read from landed text, by header name.
 DONATION_TEXT_FIELDS = ("donation_id", "donor_id", "donor_name", "project_id", "campaign_id")

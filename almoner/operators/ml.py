@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.sources.sinks import staged
 from almoner.functions.columns import days_between, is_valid_amount
 from almoner.operators.marts import AS_OF
 
@@ -142,7 +143,7 @@ def churn_training_set(gifts: DataFrame, as_of: dt.date = AS_OF, horizon_days: i
 
 def predict_churn(gifts: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 365) -> DataFrame:
     """Train on the earlier cut, then score every donor's current profile."""
-    train = churn_training_set(gifts, as_of, horizon_days)
+    train = staged(churn_training_set(gifts, as_of, horizon_days), "churn-training")
     _warn_single_class(train)
     model = logistic_pipeline(CHURN_FEATURES, max_iter=100, reg_param=0.0).fit(train)
     current = donor_profile_features(gifts, as_of)

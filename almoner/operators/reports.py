@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.columns import MONEY, days_between, money_partial, money_sum, percent, round2
 from almoner.functions.sql import DIM_PROJECT, SHIFT_TIMES, VALID_GIFTS, first_rows, money, pct, r2
-from almoner.operators.cleaning import deduplicate_donations
+from almoner.operators.cleaning import latest_deliveries
 from almoner.operators.marts import AS_OF
 from almoner.operators.star import campaign_rows, dim_project, latest_transactions
 
@@ -170,13 +170,57 @@ GROUP BY a.year
 """
 
 
+def volunteer_retention(shifts: DataFrame) -> DataFrame:
+    """Volunteers active per year and the share of them who also worked the next calendar year."""
+    active = (shifts.filter(F.col("volunteer_id").isNotNull() & F.col("shift_date").isNotNull())
+              .select("volunteer_id", F.year("shift_date").alias("year")).distinct())
+    next_year = active.select("volunteer_id", (F.col("year") - 1).alias("year"), F.lit(1).alias("_again"))
+    agg = (active.join(next_year, ["volunteer_id", "year"], "left").groupBy("year")
+           .agg(F.count(F.lit(1)).alias("active_volunteers"), F.count("_again").alias("retained_volunteers")))
+    return agg.withColumn("retention_rate", percent(F.col("retained_volunteers"), F.col("active_volunteers")))
+
+
+VOLUNTEER_RETENTION_SQL = f"""
+WITH {SHIFT_TIMES},
+active AS (SELECT DISTINCT volunteer_id, CAST(year(shift_date) AS INT) AS year FROM worked_shifts
+           WHERE volunteer_id IS NOT NULL AND shift_date IS NOT NULL)
+SELECT a.year, count(*)::BIGINT AS active_volunteers, count(n.volunteer_id)::BIGINT AS retained_volunteers,
+       {pct('count(n.volunteer_id)', 'count(*)')} AS retention_rate
+FROM active a LEFT JOIN active n ON n.volunteer_id = a.volunteer_id AND n.year = a.year + 1
+GROUP BY a.year
+"""
+
+
+def donor_lifetime_value(gifts: DataFrame) -> DataFrame:
+    """Per donor id: total given, days from the first to the last dated gift, and the average per year with gifts."""
+    day = F.to_date("donation_date")
+    agg = gifts.filter(F.col("donor_id").isNotNull()).groupBy("donor_id").agg(
+        money_sum("amount").alias("total_donations"), F.datediff(F.max(day), F.min(day)).alias("tenure_days"),
+        F.size(F.collect_set(F.year("donation_date"))).alias("active_years"))
+    return agg.withColumn("avg_per_active_year", F.try_divide("total_donations", "active_years"))
+
+
+DONOR_LIFETIME_VALUE_SQL = f"""
+WITH {VALID_GIFTS}
+SELECT donor_id, CAST(sum(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS total_donations,
+       CAST(max(CAST(donation_date AS DATE)) - min(CAST(donation_date AS DATE)) AS INT) AS tenure_days,
+       CAST(count(DISTINCT year(donation_date)) AS INT) AS active_years,
+       CAST(sum(CAST(amount AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(DISTINCT year(donation_date)), 0) AS avg_per_active_year
+FROM valid_gifts WHERE donor_id IS NOT NULL GROUP BY donor_id
+"""
+
+
 def volunteer_participation(shifts: DataFrame, projects: DataFrame) -> DataFrame:
-    """Volunteers, shifts and hours per project, per region and overall (a rollup)."""
+    """Volunteers, shifts and hours per project, per region and overall (a rollup).
+
+    Shifts are first summed per project and volunteer, so a busy project is small when it meets its region.
+    """
     dims = dim_project(projects).select("project_id", F.col("region_id").alias("region"))
-    rows = shifts.join(dims, "project_id")
+    rows = (shifts.groupBy("project_id", "volunteer_id")
+            .agg(F.count(F.lit(1)).alias("shifts"), F.sum("shift_seconds").alias("seconds")).join(dims, "project_id"))
     agg = (rows.rollup("region", "project_id")
            .agg(F.grouping_id().alias("_g"), F.count_distinct("volunteer_id").alias("volunteer_count"),
-                F.count(F.lit(1)).alias("shift_count"), (F.sum("shift_seconds") / F.lit(3600.0)).alias("total_hours")))
+                F.sum("shifts").alias("shift_count"), (F.sum("seconds") / F.lit(3600.0)).alias("total_hours")))
     level = F.when(F.col("_g") == 0, "project").when(F.col("_g") == 1, "region").otherwise("all")
     return agg.select(level.alias("level"), "region", "project_id", "volunteer_count", "shift_count", "total_hours")
 
@@ -292,7 +336,7 @@ def payment_outcome(status, has_transaction):
 
 def payment_reconciliation(gifts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Gifts (one per id, latest delivery) by the outcome of their latest payment attempt."""
-    once = deduplicate_donations(gifts).filter(F.col("donation_id").isNotNull())
+    once = latest_deliveries(gifts)
     joined = once.join(latest_transactions(transactions), "donation_id", "left")
     return (joined.groupBy(payment_outcome(F.col("status"), F.col("_has_transaction")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("donation_count"), money_sum("amount").alias("total_amount")))

@@ -14,7 +14,7 @@ from almoner.functions.columns import age_group, first_by_order, money_partial,
 from almoner.functions.sql import DIM_PROJECT, SHIFT_TIMES, VALID_GIFTS, first_rows, money, pct
 from almoner.functions.sql import age_group as sql_age_group
 from almoner.operators import marts
-from almoner.operators.cleaning import deduplicate_donations
+from almoner.operators.cleaning import latest_deliveries
 
 
 def dim_date(gifts: DataFrame) -> DataFrame:
@@ -134,10 +134,11 @@ def fact_donations(gifts: DataFrame, transactions: DataFrame, projects: DataFram
                    predictions: DataFrame | None = None) -> DataFrame:
     """One row per donation id (latest delivery) with payment outcome, project region and donor value.
 
-    The de-duplicated gifts and the latest attempts are both keyed by donation id, so they
-    meet in a sort-merge join without another shuffle; projects are a small dimension.
+    The latest deliveries and the latest attempts are both aggregated by donation id and meet
+    there; projects are a small dimension. ``predictions`` should be a written table: then
+    adaptive execution can split the gifts of a donor who gave a large part of them.
     """
-    gifts1 = deduplicate_donations(gifts).filter(F.col("donation_id").isNotNull())
+    gifts1 = latest_deliveries(gifts)
     tx = latest_transactions(transactions)
     regions = dim_project(projects).select("project_id", "region_id")
     fact = gifts1.join(tx, "donation_id", "left").join(regions, "project_id", "left")

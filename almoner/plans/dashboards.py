@@ -92,3 +92,11 @@ def donor_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def currency_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.currency_mix(_gifts(spark, root))
+
+
+def donor_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return reports.donor_lifetime_value(_gifts(spark, root))
+
+
+def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volunteer_retention(cleaning.worked_shifts(RawTables(spark, root).volunteer_shifts))

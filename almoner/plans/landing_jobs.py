@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almoner.operators import landing
 from almoner.session import new_run_dir
@@ -21,6 +22,12 @@ from almoner.sources.tables import RawTables, scan_parquet
 LOG_COLUMNS = ("file_id", "inbox", "run_no", "target", "md5", "logged_at")
 
 
+BRONZE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("column_name", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("inbox", T.StringType()), T.StructField("target", T.StringType())])
+
+
 @dataclass
 class LandingResult:
     classified: DataFrame
@@ -40,44 +47,57 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return scan_parquet(spark, path) if _exists(spark, path) else None
 
 
+def read_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The landed fields; inbox and target are folder names and are read as text, whatever they look like."""
+    return scan_parquet(spark, f"{root}/bronze", BRONZE_SCHEMA)
+
+
 def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> LandingResult:
     """Land every offered file in run order; files already landed for their target are skipped.
 
+    Files are told apart by fingerprint and counts alone; only the text of files that land is
+    read again. Offering files that the log already holds gives the same summary and lands
+    nothing a second time. A target that changes in a run is backed up once for that run; each
+    copied row keeps its landing position, so what a file found there is the rows before its own.
+
     Data is written before the log entry, so a crash between the two can only land a file
     twice (never lose it); ``deduplicate_donations`` removes such repeats downstream.
     """
     manifest = _read_if_exists(spark, f"{root}/landing_log")
-    prior_bronze = _read_if_exists(spark, f"{root}/bronze")
-    fingerprinted = landing.fingerprint_files(landing.discover_files(inbox_files))
-    counted = landing.data_line_counts(fingerprinted).join(fingerprinted.select("file_id", "content"), "file_id")
-    classified = landing.classify_changes(counted, manifest)
+    prior_bronze = read_bronze(spark, root) if _exists(spark, f"{root}/bronze") else None
+    files = landing.discover_files(inbox_files)
+    counted = landing.data_line_counts(landing.fingerprint_files(files))
+    earlier_files = None if manifest is None else manifest.join(counted.select("file_id"), "file_id", "left_anti")
+    classified = landing.classify_changes(counted, earlier_files)
     staged = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
     classified.write.parquet(staged)
     classified = scan_parquet(spark, staged)
     clocks = landing.run_clocks(inbox_files)
-    landed_files = classified.filter(F.col("change") != landing.IDENTICAL)
+    fresh = classified if manifest is None else classified.join(manifest.select("file_id"), "file_id", "left_anti")
+    landed_files = (fresh.filter(F.col("change") != landing.IDENTICAL)
+                    .join(files.select("file_id", "content"), "file_id"))
     rows = landing.land_rows(landed_files).join(
         landed_files.select("file_id", F.struct("run_no", "file_name", "file_id").alias("_order")), "file_id")
 
     prior_lines = None
     if manifest is not None:
         prior_lines = manifest.groupBy("inbox", "target").agg(F.sum("line_count").alias("prior_lines"))
-    plan = landing.backup_plan(classified, clocks, prior_lines)
-    changed = (classified.filter(F.col("change") == landing.CHANGED)
-               .select(F.col("file_id").alias("backup_for_file_id"), "inbox", "target",
-                       F.struct("run_no", "file_name", "file_id").alias("_before"))
-               .join(plan.select(F.col("file_id").alias("backup_for_file_id"), "backup_stamp"), "backup_for_file_id"))
+    plan = landing.backup_plan(fresh, clocks, prior_lines)
+    changed = (fresh.filter(F.col("change") == landing.CHANGED)
+               .select("file_id", "inbox", "target", F.struct("run_no", "file_name", "file_id").alias("_before"))
+               .join(plan.select("file_id", "backup_stamp"), "file_id")
+               .groupBy("inbox", "target", "backup_stamp").agg(F.max("_before").alias("_before")))
     earlier = rows.select("file_id", "inbox", "target", "line_no", "column_name", "value", "_order")
     if prior_bronze is not None:
         earlier = earlier.unionByName(prior_bronze.select("file_id", "inbox", "target", "line_no", "column_name",
                                                           "value", F.lit(None).alias("_order")), allowMissingColumns=True)
     copies = (earlier.join(changed, ["inbox", "target"])
               .filter(F.col("_order").isNull() | (F.col("_order") < F.col("_before")))
-              .select("file_id", "line_no", "column_name", "value", "backup_for_file_id", "inbox", "target",
+              .select("file_id", "line_no", "column_name", "value", F.col("_order").alias("position"), "inbox", "target",
                       "backup_stamp"))
     parquet_append(copies, f"{root}/backups", ["inbox", "target", "backup_stamp"])
     parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
-    log = landing.landing_log(classified, clocks).join(classified.select("file_id", "line_count"), "file_id")
+    log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count"), "file_id")
     parquet_append(log, f"{root}/landing_log")
     logged = scan_parquet(spark, f"{root}/landing_log")
     return LandingResult(classified, logged, plan, landing.landing_summary(classified))
@@ -104,7 +124,7 @@ def classify_changes(spark: SparkSession, root: str) -> DataFrame:
 def land_files(spark: SparkSession, root: str) -> DataFrame:
     landing_root = new_run_dir(spark, "landing")
     run_landing(spark, _inbox(spark, root), landing_root)
-    bronze = scan_parquet(spark, f"{landing_root}/bronze")
+    bronze = read_bronze(spark, landing_root)
     return bronze.select("file_id", "inbox", "target", "line_no", "column_name", "value")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators import cleaning, marts, ml, quality, star
 from almoner.session import new_run_dir
-from almoner.sources.sinks import jdbc_overwrite, parquet_append, parquet_overwrite
+from almoner.sources.sinks import jdbc_overwrite, parquet_append, parquet_overwrite, staged
 from almoner.sources.tables import RawTables, scan_parquet
 from almoner.streaming.ingest import errors_path, silver_path, split_table
 from almoner.tables import RAW_TABLES
@@ -80,7 +80,8 @@ def gold_frames(spark: SparkSession, silver: dict[str, DataFrame], model_dir: st
     """The twelve marts from silver; the donor model is trained, saved and reloaded before scoring."""
     gifts = silver["donations"].drop("ingest_timestamp")
     shifts = silver["volunteer_shifts"]
-    model = ml.persist_model(ml.train_high_value(ml.label_high_value(marts.donor_features(gifts))),
+    features = staged(marts.donor_features(gifts), "donor-features")
+    model = ml.persist_model(ml.train_high_value(ml.label_high_value(features)),
                              f"{model_dir}/high_value_donor_model")
     return {
         "donations_per_project": marts.donations_per_project(gifts, silver["projects"]),
@@ -94,7 +95,7 @@ def gold_frames(spark: SparkSession, silver: dict[str, DataFrame], model_dir: st
         "donation_trends": marts.donation_trends(gifts),
         "active_campaigns": marts.active_campaigns(silver["campaigns"], silver["projects"], as_of),
         "donor_engagement": marts.donor_engagement(gifts, silver["crm_data"], as_of),
-        "predicted_donations": ml.predicted_donations(marts.donor_features(gifts), model),
+        "predicted_donations": ml.predicted_donations(features, model),
     }
 
 
@@ -147,12 +148,16 @@ def validate_silver(spark: SparkSession, raw_root: str, checked_at=RUN_CLOCK) ->
 
 
 def readable_gold(spark: SparkSession, gold_root: str, names=GOLD_MARTS) -> dict[str, DataFrame]:
-    """The gold marts that can be read; an unreadable one is reported and skipped."""
+    """The gold marts that can be read; an unreadable one is reported and skipped.
+
+    The audit looks at a mart's first column, so that column is read here: a missing or damaged
+    data file shows now, not in the middle of the audit.
+    """
     found = {}
     for name in names:
         try:
             found[name] = scan_parquet(spark, f"{gold_root}/{name}")
-            found[name].schema
+            found[name].agg(F.count(found[name].columns[0])).collect()
         except Exception as exc:
             log.error("gold table %s cannot be read and is skipped: %s", name, exc)
             found.pop(name, None)

@@ -9,7 +9,7 @@ from almoner.plans.runs import RUN_CLOCK
 from almoner.session import new_run_dir
 from almoner.sources.sinks import parquet_append
 from almoner.sources.tables import RawTables, scan_parquet
-from almoner.streaming.ingest import errors_path, silver_path
+from almoner.streaming.ingest import errors_path, silver_path, split_table
 
 KEY_CHECKED = ("projects", "campaigns", "volunteers", "beneficiaries", "transactions", "crm_data")
 
@@ -44,11 +44,12 @@ def quarantine_shifts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_key_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Copy NULL-key rows of the six key-checked tables to their error tables; count them."""
+    """Keep all rows of the six key-checked tables in silver, copy those with a NULL key to errors, count the copies."""
     t = RawTables(spark, root)
     run = new_run_dir(spark, "silver")
     written = {}
     for name in KEY_CHECKED:
-        written[name] = _append_and_read(spark, cleaning.missing_key_rows(getattr(t, name), name, RUN_CLOCK),
-                                         errors_path(run, name))
-    return cleaning.missing_key_counts({name: getattr(t, name) for name in KEY_CHECKED})
+        good, bad = split_table(getattr(t, name), name, RUN_CLOCK)
+        parquet_append(good, silver_path(run, name))
+        written[name] = _append_and_read(spark, bad, errors_path(run, name))
+    return cleaning.missing_key_counts(written)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators import cleaning, star
 from almoner.plans.models import trained_predictions
+from almoner.sources.sinks import staged
 from almoner.sources.tables import RawTables
 
 
@@ -47,7 +48,7 @@ def dim_beneficiary(spark: SparkSession, root: str) -> DataFrame:
 def fact_donations(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     gifts = cleaning.valid_gifts(t.donations)
-    return star.fact_donations(gifts, t.transactions, t.projects, trained_predictions(spark, gifts))
+    return star.fact_donations(gifts, t.transactions, t.projects, staged(trained_predictions(spark, gifts), "predictions"))
 
 
 def deduplicate_donations(spark: SparkSession, root: str) -> DataFrame:

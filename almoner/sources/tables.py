@@ -36,9 +36,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table, typed as declared. Column pruning and filters reach the Parquet scan."""
+    """One raw table, read with its declared schema: a column that older files lack is NULL in their rows only."""
     use_utc(spark)
-    return conform_schema(spark.read.parquet(table_path(root, name)), name)
+    return spark.read.schema(BY_NAME[name].schema).parquet(table_path(root, name))
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

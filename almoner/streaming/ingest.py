@@ -19,29 +19,28 @@ from almoner.functions.columns import MONEY
 from almoner.operators import cleaning
 from almoner.session import use_utc
 from almoner.sources.sinks import stream_append, stream_quarantine
-from almoner.sources.tables import conform_schema, scan_parquet, table_path
+from almoner.sources.tables import scan_parquet, table_path
 from almoner.tables import BY_NAME, RAW_TABLES
 
 SILVER, ERRORS = "silver", "errors"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table as a file stream, oldest files first, conformed to the declared schema.
+    """A raw table as a file stream with its declared schema, oldest files first.
 
     ``source`` is a folder of raw tables laid out as ``<table>.parquet`` (a file or a folder
     of files that keeps growing as new files land).
     """
     use_utc(spark)
     path = table_path(source, table)
-    file_schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(file_schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(BY_NAME[table].schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         # A table stored as one file: watch its folder for files of that name only.
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
         path = source.rstrip("/")
-    return conform_schema(reader.parquet(path), table)
+    return reader.parquet(path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

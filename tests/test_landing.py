@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from almoner.operators import landing
-from almoner.plans.landing_jobs import run_landing
+from almoner.plans.landing_jobs import read_bronze, run_landing
 from almoner.sources.tables import read_raw, scan_parquet
 from almoner.tables import INBOX_FILES
 
@@ -112,15 +112,30 @@ def test_landing_job_is_idempotent_and_backs_up(spark, small, tmp_path):
     summary = {(r.inbox, r.target): r for r in first.summary.collect()}
     assert all(r.files_offered == r.files_landed + r.files_skipped for r in summary.values())
     bronze_rows = scan_parquet(spark, f"{root}/bronze").count()
-    assert bronze_rows == landing.land_rows(first.classified.filter(F.col("change") != "identical")).count()
+    landed = first.classified.filter(F.col("change") != "identical").join(inbox.select("file_id", "content"), "file_id")
+    assert bronze_rows == landing.land_rows(landed).count()
     plan = {r.file_id: r.rows_backed_up for r in first.backups.collect()}
-    copied = {r.backup_for_file_id: r.n for r in scan_parquet(spark, f"{root}/backups")
-              .groupBy("backup_for_file_id").agg(F.count_distinct("file_id", "line_no").alias("n")).collect()}
+    before = F.struct("run_no", "file_name", F.col("file_id").alias("file_id"))
+    changed = first.classified.join(first.backups.select("file_id", "backup_stamp"), "file_id").select(
+        F.col("file_id").alias("changed"), "inbox", "target", "backup_stamp", before.alias("before"))
+    backups = scan_parquet(spark, f"{root}/backups").withColumn("backup_stamp", F.col("backup_stamp").cast("string"))
+    copied = {r.changed: r.n for r in backups.join(changed, ["inbox", "target", "backup_stamp"])
+              .filter("position < before").groupBy("changed")
+              .agg(F.count_distinct("file_id", "line_no").alias("n")).collect()}
+    assert backups.count() == backups.distinct().count()
     assert {k: v for k, v in plan.items() if v > 0} == copied
     log_rows = first.log.count()
     second = run_landing(spark, inbox, root)
-    assert second.classified.filter(F.col("change") != "identical").count() == 0
+    assert {(r.inbox, r.target): r for r in second.summary.collect()} == summary
     assert scan_parquet(spark, f"{root}/bronze").count() == bronze_rows
     assert scan_parquet(spark, f"{root}/landing_log").count() == log_rows
     logged = first.log.groupBy("inbox", "target", "md5").count().filter(F.col("count") > 1).count()
     assert logged == 0
+
+
+def test_inbox_names_stay_text(spark, tmp_path):
+    # Made-up inbox whose name looks like a number.
+    row = (1, "007", 1, "donations.csv", dt.datetime(2024, 1, 1), "donation_id\r\nd1\r\n")
+    root = str(tmp_path / "landing")
+    run_landing(spark, spark.createDataFrame([row], INBOX_FILES.schema), root)
+    assert [r.inbox for r in read_bronze(spark, root).collect()] == ["007"]

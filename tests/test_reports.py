@@ -24,6 +24,8 @@ CASES = [
     (dashboards.campaign_window_compliance, reports.CAMPAIGN_WINDOW_COMPLIANCE_SQL),
     (dashboards.payment_reconciliation, reports.PAYMENT_RECONCILIATION_SQL),
     (dashboards.currency_mix, reports.CURRENCY_MIX_SQL),
+    (dashboards.donor_lifetime_value, reports.DONOR_LIFETIME_VALUE_SQL),
+    (dashboards.volunteer_retention, reports.VOLUNTEER_RETENTION_SQL),
     (quality_jobs.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality_jobs.foreign_key_violations, quality.FOREIGN_KEY_VIOLATIONS_SQL),
     (quality_jobs.length_violations, quality.LENGTH_VIOLATIONS_SQL),
@@ -39,7 +41,7 @@ def test_report_matches_sql(spark, medium, job, sql):
     assert_same_rows(rows_of_spark(job(spark, medium)), rows_of_sql(duck(medium), sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:15], ids=[c[0].__name__ for c in CASES[:15]])
+@pytest.mark.parametrize("job,sql", CASES[:17], ids=[c[0].__name__ for c in CASES[:17]])
 def test_report_matches_sql_on_odd_rows(spark, job, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
