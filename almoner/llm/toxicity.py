@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +26,9 @@ class ToxicityModel:
     bias: float
 
 
-def _bags(text: str | None) -> list[set[str]]:
-    return [set(words) for s in SENTENCE.findall((text or "").lower()) if (words := WORD.findall(s))]
+def _sentences(text: str | None) -> list[list[str]]:
+    """The words of each sentence that has any; a text without words is one sentence without words."""
+    return [words for s in SENTENCE.findall((text or "").lower()) if (words := WORD.findall(s))] or [[]]
 
 
 def _noisy_or(sentence: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,14 +45,23 @@ def fit_noisy_or(texts: list[str | None], labels: list[int], least_documents: in
     into the sentences that already look toxic. Adam steps minimise the log-loss; an L1 penalty
     sets the weights of words that carry no signal to exactly zero.
     """
-    bags = [_bags(t) or [set()] for t in texts]
-    seen = Counter(w for bag in bags for w in set().union(*bag))
+    seen = Counter()
+    for text in texts:
+        seen.update(set(WORD.findall((text or "").lower())))
     words = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= least_documents))}
-    sentences = [[words[w] for w in sorted(s) if w in words] for bag in bags for s in bag]
-    starts = np.cumsum([0, *(len(bag) for bag in bags)])[:-1]
-    document = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
-    sizes = np.array([len(s) for s in sentences])
-    word, owner = np.array([i for s in sentences for i in s], dtype=np.int64), np.repeat(np.arange(len(sizes)), sizes)
+    del seen
+    flat, lengths, counts = array("i"), array("i"), array("i")
+    for text in texts:
+        sentences = _sentences(text)
+        counts.append(len(sentences))
+        for sentence in sentences:
+            known = sorted({words[w] for w in sentence if w in words})
+            flat.extend(known)
+            lengths.append(len(known))
+    counts, sizes, word = (np.array(a, dtype=np.int32) for a in (counts, lengths, flat))
+    starts = np.cumsum(counts) - counts
+    document = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     y = np.asarray(labels, dtype=float)
     x, first, second = np.zeros(len(words) + 1), 0.0, 0.0
     x[-1] = start
