@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators import cleaning, identity, reports
+from almoner.operators import cleaning, currency, identity, reports
 from almoner.sources.tables import RawTables
 
 
@@ -100,3 +100,7 @@ def donor_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.volunteer_retention(cleaning.worked_shifts(RawTables(spark, root).volunteer_shifts))
+
+
+def donations_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    return currency.donations_in_usd(_gifts(spark, root), RawTables(spark, root).exchange_rates)

@@ -81,7 +81,10 @@ INBOX_FILES = Table("inbox_files", (
 
 RAW_TABLES = (DONATIONS, PROJECTS, CAMPAIGNS, VOLUNTEERS, VOLUNTEER_SHIFTS, BENEFICIARIES,
               TRANSACTIONS, CRM_DATA)
-BY_NAME = {t.name: t for t in RAW_TABLES + (INBOX_FILES,)}
+EXCHANGE_RATES = Table("exchange_rates", (
+    ("currency", S), ("rate_date", T.DateType()), ("usd_rate", T.DoubleType()), ("published_at", TS)),
+    key="currency", key_checked=False)
+BY_NAME = {t.name: t for t in RAW_TABLES + (INBOX_FILES, EXCHANGE_RATES)}
 
 # Foreign keys checked by foreign_key_violations: (child table, child column, parent table, parent column).
 REFERENCES = (

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW = ("donations", "projects", "campaigns", "volunteers", "volunteer_shifts", "beneficiaries",
-       "transactions", "crm_data", "inbox_files")
+       "transactions", "crm_data", "inbox_files", "exchange_rates")
 
 
 def duck(root: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-from almoner.operators import landing, quality, reports
+from almoner.operators import currency, landing, quality, reports
 from almoner.plans import dashboards, landing_jobs, quality_jobs, runs
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (dashboards.currency_mix, reports.CURRENCY_MIX_SQL),
     (dashboards.donor_lifetime_value, reports.DONOR_LIFETIME_VALUE_SQL),
     (dashboards.volunteer_retention, reports.VOLUNTEER_RETENTION_SQL),
+    (dashboards.donations_in_usd, currency.DONATIONS_IN_USD_SQL),
     (quality_jobs.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (quality_jobs.foreign_key_violations, quality.FOREIGN_KEY_VIOLATIONS_SQL),
     (quality_jobs.length_violations, quality.LENGTH_VIOLATIONS_SQL),
@@ -41,7 +42,7 @@ def test_report_matches_sql(spark, medium, job, sql):
     assert_same_rows(rows_of_spark(job(spark, medium)), rows_of_sql(duck(medium), sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:17], ids=[c[0].__name__ for c in CASES[:17]])
+@pytest.mark.parametrize("job,sql", CASES[:18], ids=[c[0].__name__ for c in CASES[:18]])
 def test_report_matches_sql_on_odd_rows(spark, job, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
