@@ -76,8 +76,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("personal_data")
     base = F.filter(spans, lambda s: s["kind"].isin(*personal_data.BASE))
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE],
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.BASE],
         F.sha2(personal_data.span_list(base), 256).alias("base_sha256"), personal_data.span_list(spans).alias("spans"))
 
 

@@ -161,6 +161,14 @@ def test_personal_data_equals_plain_search(spark, medium):
         assert row.found == _plain_spans(row.text or "")
 
 
+def test_personal_data_counts_and_digest(spark, medium):
+    texts = {r.doc_id: r.text or "" for r in documents(spark, medium).collect()}
+    for r in jobs.personal_data_spans(spark, medium).collect():
+        found = _plain_spans(texts[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(found.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [found.count(k) for k in ("email:", "ip:", "card:", "phone:")]
+
+
 def test_context_and_check_digits_decide_about_other_kinds(spark):
     # Made-up numbers: a sample account number with right and with wrong check digits, and bare numbers.
     texts = ["pay to GB82 WEST 1234 5698 7654 32 now", "pay to GB83 WEST 1234 5698 7654 32 now", "ssn 123-45-6789", "part 123-45-6789",
