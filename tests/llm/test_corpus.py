@@ -109,7 +109,7 @@ def tokens():
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
 
 
-def test_tokens_equal_the_reference_encoder(tokens):
+def test_tokens_equal_those_of_tiktoken(tokens):
     codec = byte_bpe.TextCodec(tokens)
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
                               special_tokens={})
