@@ -63,22 +63,27 @@ def quarantine_donations(donations: DataFrame, now=None) -> DataFrame:
     return stamp_ingest(rows.withColumn("error", donation_error("amount")), now)
 
 
-def shift_durations(shifts: DataFrame) -> DataFrame:
-    """Start and end timestamps of each raw shift and its duration in hours.
-
-    Times of day are strict ``HH:MM:SS`` wall-clock UTC; anything else counts as missing. An
-    end earlier than the start falls on the next day. Computed from whole epoch seconds so
-    the duration is exact.
-    """
+def shift_span() -> tuple[Column, Column]:
+    """Start and end of a raw shift in epoch seconds; an end earlier than the start falls on the next day."""
     start_s = clock_seconds("start_time")
     end_s = clock_seconds("end_time")
     day_s = F.unix_date("shift_date").cast("bigint") * 86400
     start_epoch = day_s + start_s
     end_epoch = F.when(start_s.isNotNull(),
                        day_s + end_s + F.when(end_s < start_s, F.lit(86400)).otherwise(F.lit(0)))
+    return start_epoch, end_epoch
+
+
+def shift_durations(shifts: DataFrame) -> DataFrame:
+    """Start and end timestamps of each raw shift and its duration in hours.
+
+    Times of day are strict ``HH:MM:SS`` wall-clock UTC; anything else counts as missing.
+    Computed from whole epoch seconds so the duration is exact.
+    """
+    start, end = shift_span()
     return (shifts
-            .withColumn("_start", start_epoch)
-            .withColumn("_end", end_epoch)
+            .withColumn("_start", start)
+            .withColumn("_end", end)
             .withColumn("start_ts", F.timestamp_seconds("_start"))
             .withColumn("end_ts", F.timestamp_seconds("_end"))
             .withColumn("shift_seconds", F.col("_end") - F.col("_start"))

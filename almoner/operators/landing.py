@@ -10,6 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from almoner.sources.files import RAW_RENAMES
+from almoner.tables import BY_NAME
+
+# Landed data lines: each keeps its file's header, so it can be bound to typed columns by itself.
+BRONZE_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("header", T.ArrayType(T.StringType())), T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("inbox", T.StringType()), T.StructField("target", T.StringType())])
 
 # Outer white space removed before fingerprinting: space, tab, LF, CR, vertical tab, form feed.
 _OUTER_WS = r"[ \t\n\r\x0B\f]"
@@ -123,8 +134,12 @@ def parse_csv_lines(files: DataFrame) -> DataFrame:
 
 
 def land_rows(files: DataFrame) -> DataFrame:
-    """The landed fields: one row per field of each data line, named by the header as written."""
-    lines = parse_csv_lines(files)
+    """The fields that landing these files adds to their targets."""
+    return line_fields(parse_csv_lines(files))
+
+
+def line_fields(lines: DataFrame) -> DataFrame:
+    """One row per field of each data line, named by the header as written."""
     cells = lines.select("file_id", "inbox", "target", "line_no", "header",
                          F.posexplode("fields").alias("_i", "value"))
     return cells.select("file_id", "inbox", "target", "line_no",
@@ -183,27 +198,55 @@ _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Typed donation columns read from landed text, by header name.
-DONATION_TEXT_FIELDS = ("donation_id", "donor_id", "donor_name", "project_id", "campaign_id")
+# Columns that describe a row's arrival; they come from the file, not from its text.
+ARRIVAL_COLUMNS = {"file_landed_at": "modified_at", "source_file": "file_name"}
 
 
-def conform_landed_donations(files: DataFrame) -> DataFrame:
-    """Landed donation CSV lines bound to the typed schema by header name, not position.
+def _field(name: str) -> Column:
+    """The field of a data line under a header name, NULL if the file has no such column."""
+    position = F.array_position("header", F.lit(name)).cast("int")
+    return F.when(position > 0, F.try_element_at("fields", position))
+
 
-    A missing header gives NULL; unparseable amounts (``abc``, ``1,000.00``) and dates give NULL.
+def read_text(text: Column, dtype: T.DataType) -> Column:
+    """A field's text as a typed value; text that is not written as such a value gives NULL.
+
+    Amounts may have a sign, a fraction and surrounding spaces, but no thousands separators.
+    Whole numbers are digits only. Dates are ``yyyy-MM-dd``, with or without ``HH:mm:ss``, in UTC.
+    """
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, T.DoubleType):
+        return F.when(F.trim(text).rlike(_AMOUNT), F.trim(text).try_cast(dtype))
+    if isinstance(dtype, T.IntegerType):
+        return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(dtype))
+    time = (F.when(text.rlike(_DATE), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+            .when(text.rlike(_DATETIME), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
+    return time.cast(dtype)
+
+
+def bind_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Landed data lines as typed rows of a table, bound by header name, not position.
+
+    Columns that a file lacks are NULL and its other columns are ignored. ``unreadable_values``
+    counts the row's numbers, dates and times that were given but could not be read.
     """
-    lines = parse_csv_lines(files)
-
-    def field(name: str) -> Column:
-        pos = F.array_position("header", F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at("fields", pos))
-
-    amount_text = F.trim(field("amount"))
-    date_text = field("donation_date")
-    amount = F.when(amount_text.rlike(_AMOUNT), amount_text.try_cast("double"))
-    date = (F.when(date_text.rlike(_DATE), F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd")))
-            .when(date_text.rlike(_DATETIME), F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd HH:mm:ss"))))
-    return lines.select("file_id", "line_no", *[field(c).alias(c) for c in DONATION_TEXT_FIELDS],
-                        amount.alias("amount"), date.cast("timestamp").alias("donation_date"),
-                        field("currency").alias("currency"), field("region").alias("donor_region"),
-                        field("donation_method").alias("donation_method"))
+    header_names = {typed: raw for raw, typed in RAW_RENAMES.get(table, {}).items()}
+    typed, unreadable = [], F.lit(0)
+    for name, dtype in BY_NAME[table].columns:
+        if name in ARRIVAL_COLUMNS:
+            typed.append(F.col(ARRIVAL_COLUMNS[name]).alias(name))
+            continue
+        text = _field(header_names.get(name, name))
+        value = read_text(text, dtype)
+        typed.append(value.alias(name))
+        if not isinstance(dtype, T.StringType):
+            unreadable = unreadable + (text.isNotNull() & value.isNull()).cast("int")
+    return lines.select("file_id", "line_no", *typed, unreadable.alias("unreadable_values"))
+
+
+def conform_landed_donations(files: DataFrame) -> DataFrame:
+    """The donations in landed files, typed; a gift's own region is the donor's."""
+    return bind_lines(parse_csv_lines(files), "donations").select(
+        "file_id", "line_no", "donation_id", "donor_id", "donor_name", "project_id", "campaign_id", "amount",
+        "donation_date", "currency", F.col("region").alias("donor_region"), "donation_method")

@@ -1,4 +1,4 @@
-"""The daily run: land inbox files, stream raw tables to silver, rebuild gold, score, load the
+"""The daily run: land inbox files, stream them and the raw tables to silver, rebuild gold, score, load the
 star schema and audit, all under one run folder. Publishing to a database is a separate
 step (``runs.publish_gold``) because it needs a database URL."""
 
@@ -19,7 +19,7 @@ def daily_run(spark: SparkSession, raw_root: str, run: str, now=runs.RUN_CLOCK)
     landed = run_landing(spark, RawTables(spark, raw_root).inbox_files, f"{run}/landing")
     land_report = landed.summary.groupBy("target").agg(F.sum("rows_landed").alias("row_count")).select(
         F.lit("land").alias("stage"), F.col("target").alias("table_name"), "row_count")
-    ingested = ingest_all(spark, raw_root, run, now=now)
+    ingested = ingest_all(spark, raw_root, run, now=now, landing_root=f"{run}/landing")
     ingest_report = ingested.select(F.concat(F.lit("ingest_"), "layer").alias("stage"), "table_name", "row_count")
     gold = runs.build_gold(spark, run, f"{run}/gold", f"{run}/models").withColumn("stage", F.lit("gold"))
     star = runs.load_star(spark, run, f"{run}/gold", f"{run}/warehouse").select(

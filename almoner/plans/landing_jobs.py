@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from almoner.operators import landing
 from almoner.session import new_run_dir
@@ -22,12 +21,6 @@ from almoner.sources.tables import RawTables, scan_parquet
 LOG_COLUMNS = ("file_id", "inbox", "run_no", "target", "md5", "logged_at")
 
 
-BRONZE_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("column_name", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("inbox", T.StringType()), T.StructField("target", T.StringType())])
-
-
 @dataclass
 class LandingResult:
     classified: DataFrame
@@ -48,8 +41,8 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """The landed fields; inbox and target are folder names and are read as text, whatever they look like."""
-    return scan_parquet(spark, f"{root}/bronze", BRONZE_SCHEMA)
+    """The landed lines; inbox and target are folder names and are read as text, whatever they look like."""
+    return scan_parquet(spark, f"{root}/bronze", landing.BRONZE_SCHEMA)
 
 
 def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> LandingResult:
@@ -76,8 +69,8 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
     fresh = classified if manifest is None else classified.join(manifest.select("file_id"), "file_id", "left_anti")
     landed_files = (fresh.filter(F.col("change") != landing.IDENTICAL)
                     .join(files.select("file_id", "content"), "file_id"))
-    rows = landing.land_rows(landed_files).join(
-        landed_files.select("file_id", F.struct("run_no", "file_name", "file_id").alias("_order")), "file_id")
+    lines = landing.parse_csv_lines(landed_files.withColumn("_order", F.struct("run_no", "file_name", "file_id")))
+    rows = lines.select(*landing.BRONZE_SCHEMA.names, "_order")
 
     prior_lines = None
     if manifest is not None:
@@ -87,13 +80,12 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
                .select("file_id", "inbox", "target", F.struct("run_no", "file_name", "file_id").alias("_before"))
                .join(plan.select("file_id", "backup_stamp"), "file_id")
                .groupBy("inbox", "target", "backup_stamp").agg(F.max("_before").alias("_before")))
-    earlier = rows.select("file_id", "inbox", "target", "line_no", "column_name", "value", "_order")
+    earlier = rows
     if prior_bronze is not None:
-        earlier = earlier.unionByName(prior_bronze.select("file_id", "inbox", "target", "line_no", "column_name",
-                                                          "value", F.lit(None).alias("_order")), allowMissingColumns=True)
+        earlier = earlier.unionByName(prior_bronze.withColumn("_order", F.lit(None)))
     copies = (earlier.join(changed, ["inbox", "target"])
               .filter(F.col("_order").isNull() | (F.col("_order") < F.col("_before")))
-              .select("file_id", "line_no", "column_name", "value", F.col("_order").alias("position"), "inbox", "target",
+              .select("file_id", "line_no", "header", "fields", F.col("_order").alias("position"), "inbox", "target",
                       "backup_stamp"))
     parquet_append(copies, f"{root}/backups", ["inbox", "target", "backup_stamp"])
     parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
@@ -124,8 +116,7 @@ def classify_changes(spark: SparkSession, root: str) -> DataFrame:
 def land_files(spark: SparkSession, root: str) -> DataFrame:
     landing_root = new_run_dir(spark, "landing")
     run_landing(spark, _inbox(spark, root), landing_root)
-    bronze = read_bronze(spark, landing_root)
-    return bronze.select("file_id", "inbox", "target", "line_no", "column_name", "value")
+    return landing.line_fields(read_bronze(spark, landing_root))
 
 
 def backup_table(spark: SparkSession, root: str) -> DataFrame:

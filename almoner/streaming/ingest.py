@@ -11,18 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.functions.columns import MONEY
-from almoner.operators import cleaning
+from almoner.functions.columns import MONEY, is_valid_amount
+from almoner.operators import cleaning, landing
 from almoner.session import use_utc
 from almoner.sources.sinks import stream_append, stream_quarantine
+from almoner.sources.files import RAW_LAYOUTS
 from almoner.sources.tables import scan_parquet, table_path
 from almoner.tables import BY_NAME, RAW_TABLES
 
 SILVER, ERRORS = "silver", "errors"
+# Tables that chapter inboxes deliver as CSV files.
+LANDED_TABLES = tuple(t for t in RAW_TABLES if t.name in RAW_LAYOUTS)
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +46,13 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(path)
 
 
+def landed_stream(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
+    """Lines landed from the inboxes for one table, as a typed stream with the table's own columns."""
+    use_utc(spark)
+    lines = spark.readStream.schema(landing.BRONZE_SCHEMA).parquet(f"{landing_root}/bronze")
+    return landing.bind_lines(lines.filter(F.col("target") == table), table).select(*BY_NAME[table].column_names)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,19 +79,38 @@ def errors_path(root: str, table: str) -> str:
 
 def start_ingest(spark: SparkSession, source: str, root: str, now=None, tables=RAW_TABLES,
                  available_now: bool = True, max_files_per_trigger: int | None = None,
+                 every: str | None = None, landing_root: str | None = None) -> list[StreamingQuery]:
+    """Start one valid and one error query per table (sixteen for the eight tables).
+
+    With ``landing_root``, what the inboxes landed there joins the raw tables in the same queries,
+    as a silver table has one writer. Restart with the same choice: it is part of the checkpoints.
+    """
+    streams = {}
+    for spec in tables:
+        streams[spec.name] = read_stream(spark, source, spec.name, max_files_per_trigger)
+        if landing_root and spec in LANDED_TABLES:
+            streams[spec.name] = streams[spec.name].unionByName(landed_stream(spark, landing_root, spec.name))
+    return _start_split(streams, root, now, available_now, every)
+
+
+def _start_split(streams: dict[str, DataFrame], root: str, now=None, available_now: bool = True,
                  every: str | None = None) -> list[StreamingQuery]:
-    """Start one valid and one error query per table (sixteen for the eight tables)."""
     queries = []
-    for spec in tables:
-        stream = read_stream(spark, source, spec.name, max_files_per_trigger)
-        good, bad = split_table(stream, spec.name, now)
-        queries.append(stream_append(good, silver_path(root, spec.name), f"{root}/checkpoints/{spec.name}",
-                                     available_now, every))
-        queries.append(stream_quarantine(bad, errors_path(root, spec.name), f"{root}/checkpoints/errors_{spec.name}",
+    for table, stream in streams.items():
+        good, bad = split_table(stream, table, now)
+        queries.append(stream_append(good, silver_path(root, table), f"{root}/checkpoints/{table}", available_now, every))
+        queries.append(stream_quarantine(bad, errors_path(root, table), f"{root}/checkpoints/errors_{table}",
                                          available_now, every))
     return queries
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"ingest query {q.name or q.id} failed") from q.exception()
+
+
 def ingest_continuously(spark: SparkSession, source: str, root: str, every: str = "1 minute",
                         tables=RAW_TABLES) -> list[StreamingQuery]:
     """Run the sixteen ingest queries as a service, stamping each micro-batch with its own time.
@@ -93,20 +122,46 @@ def ingest_continuously(spark: SparkSession, source: str, root: str, every: str
 
 
 def ingest_all(spark: SparkSession, source: str, root: str, now=None, tables=RAW_TABLES,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, landing_root: str | None = None) -> DataFrame:
     """Drain every arrived file of every table into silver and errors, then report rows written.
 
     Awaits each query and re-raises the first failure. Counts are read back from the sinks,
     whose commit logs list exactly the files each query committed.
     """
-    queries = start_ingest(spark, source, root, now, tables, True, max_files_per_trigger)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"ingest query {q.name or q.id} failed") from q.exception()
+    _await_all(start_ingest(spark, source, root, now, tables, True, max_files_per_trigger, landing_root=landing_root))
     return written_counts(spark, root, tables)
 
 
+def ingest_landed(spark: SparkSession, landing_root: str, root: str, now=None) -> DataFrame:
+    """Drain what the inboxes landed into typed silver and error tables of its own.
+
+    Reports the rows written to each table and how many of their numbers, dates and times could
+    not be read. Another run ingests only lines landed since.
+    """
+    _await_all(_start_split({t.name: landed_stream(spark, landing_root, t.name) for t in LANDED_TABLES}, root, now))
+    lines = scan_parquet(spark, f"{landing_root}/bronze", landing.BRONZE_SCHEMA)
+    unreadable = None
+    for spec in LANDED_TABLES:
+        rows = landing.bind_lines(lines.filter(F.col("target") == spec.name), spec.name)
+        counts = rows.agg(*[F.coalesce(F.sum(F.when(rule, F.col("unreadable_values"))), F.lit(0)).alias(layer)
+                            for layer, rule in _layer_rules(spec.name).items()])
+        part = counts.unpivot([], [SILVER, ERRORS], "layer", "unreadable_values").withColumn("table_name", F.lit(spec.name))
+        unreadable = part if unreadable is None else unreadable.unionByName(part)
+    return (written_counts(spark, root, LANDED_TABLES).join(unreadable, ["table_name", "layer"])
+            .select("table_name", "layer", "row_count", F.col("unreadable_values").cast("bigint")))
+
+
+def _layer_rules(table: str) -> dict[str, Column]:
+    """Which typed rows of a table :func:`split_table` sends to each layer."""
+    if table == "donations":
+        return {SILVER: is_valid_amount("amount"), ERRORS: ~is_valid_amount("amount")}
+    if table == "volunteer_shifts":
+        start, end = cleaning.shift_span()
+        worked = F.coalesce(end > start, F.lit(False))
+        return {SILVER: worked, ERRORS: ~worked}
+    return {SILVER: F.lit(True), ERRORS: F.col(BY_NAME[table].key).isNull()}
+
+
 def written_counts(spark: SparkSession, root: str, tables=RAW_TABLES) -> DataFrame:
     """Rows in silver and errors per table, as committed by the streaming sinks."""
     parts = []

@@ -111,7 +111,7 @@ def test_landing_job_is_idempotent_and_backs_up(spark, small, tmp_path):
     first = run_landing(spark, inbox, root)
     summary = {(r.inbox, r.target): r for r in first.summary.collect()}
     assert all(r.files_offered == r.files_landed + r.files_skipped for r in summary.values())
-    bronze_rows = scan_parquet(spark, f"{root}/bronze").count()
+    bronze_rows = landing.line_fields(read_bronze(spark, root)).count()
     landed = first.classified.filter(F.col("change") != "identical").join(inbox.select("file_id", "content"), "file_id")
     assert bronze_rows == landing.land_rows(landed).count()
     plan = {r.file_id: r.rows_backed_up for r in first.backups.collect()}
@@ -127,7 +127,7 @@ def test_landing_job_is_idempotent_and_backs_up(spark, small, tmp_path):
     log_rows = first.log.count()
     second = run_landing(spark, inbox, root)
     assert {(r.inbox, r.target): r for r in second.summary.collect()} == summary
-    assert scan_parquet(spark, f"{root}/bronze").count() == bronze_rows
+    assert landing.line_fields(read_bronze(spark, root)).count() == bronze_rows
     assert scan_parquet(spark, f"{root}/landing_log").count() == log_rows
     logged = first.log.groupBy("inbox", "target", "md5").count().filter(F.col("count") > 1).count()
     assert logged == 0

@@ -8,10 +8,12 @@ import uuid
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from pyspark.sql import functions as F
 
+from almoner.functions.columns import is_valid_amount
 from almoner.operators import cleaning, marts
+from almoner.plans.landing_jobs import run_landing
 from almoner.sources.tables import read_raw
 from almoner.streaming import ingest
-from almoner.tables import RAW_TABLES
+from almoner.tables import DONATIONS, INBOX_FILES, RAW_TABLES
 
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -82,3 +84,42 @@ def test_continuous_ingest_picks_up_new_files(spark, small, tmp_path):
     raw = read_raw(spark, small, "donations")
     assert counts[("donations", "silver")] + counts[("donations", "errors")] == raw.count()
     assert counts[("projects", "silver")] == read_raw(spark, small, "projects").count()
+
+
+def _inbox(spark):
+    # Made-up inbox files: columns out of order, unreadable values, a replay and a row without its key.
+    files = [("donations.csv", "amount,donation_id,project_id,donation_date\n12.5,new-gift,new-project,2024-02-03\n"
+                               "\"1,000\",g2,p,2024-02-30\n7,g3,p,soon\n,g4,p,\n"),
+             ("donations.again.csv", "donation_id,amount\ng5,1\ng5,1\n"),
+             ("volunteer_shifts.csv", "shift_id,date,start_time,end_time\ns1,2024-02-03,22:00:00,01:00:00\n"
+                                      "s2,03/02/2024,09:00:00,10:00:00\n"),
+             ("beneficiaries.csv", "beneficiary_id,age\nb1,42\n,4x\n"),
+             ("transactions.csv", "transaction_id,timestamp\nt1,2024-02-03 10:11:12\n"),
+             ("donations.replay.csv", "donation_id,amount\r\ng5,1\r\ng5,1\r\n")]
+    rows = [(i, "chapter", i, name, dt.datetime(2024, 3, 1), text) for i, (name, text) in enumerate(files)]
+    return spark.createDataFrame(rows, INBOX_FILES.schema)
+
+
+def test_landed_files_reach_their_typed_tables_once(spark, tmp_path):
+    root = str(tmp_path)
+    expected = {("donations", "silver"): (4, 1), ("donations", "errors"): (2, 2), ("volunteer_shifts", "silver"): (1, 0),
+                ("volunteer_shifts", "errors"): (1, 1), ("beneficiaries", "silver"): (2, 1),
+                ("beneficiaries", "errors"): (1, 1), ("transactions", "silver"): (1, 0)}
+    for _ in range(2):
+        run_landing(spark, _inbox(spark), f"{root}/landing")
+        report = ingest.ingest_landed(spark, f"{root}/landing", root, now=NOW).collect()
+        assert len(report) == 14
+        assert {(r.table_name, r.layer): (r.row_count, r.unreadable_values) for r in report if r.row_count} == expected
+
+
+def test_landed_gifts_join_the_raw_ones(spark, small, tmp_path):
+    root = str(tmp_path)
+    before = read_raw(spark, small, "donations").filter(is_valid_amount("amount")).count()
+    for _ in range(2):
+        run_landing(spark, _inbox(spark), f"{root}/landing")
+        ingest.ingest_all(spark, small, root, now=NOW, tables=(DONATIONS,), landing_root=f"{root}/landing")
+        gifts = spark.read.parquet(ingest.silver_path(root, "donations"))
+        assert gifts.count() == before + 4
+        totals = {r.project_id: r.total_donations for r in gifts.groupBy("project_id").agg(
+            F.sum("amount").alias("total_donations")).collect()}
+        assert totals["new-project"] == 12.5
