@@ -12,7 +12,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.sources.sinks import staged
@@ -150,6 +151,50 @@ def predict_churn(gifts: DataFrame, as_of: dt.date = AS_OF, horizon_days: int =
     return likelihood(model, current, "churn_likelihood").select("donor_id", "churn_likelihood")
 
 
+def giving_history(gifts: DataFrame) -> DataFrame:
+    """Per donor: the latest gift, and the number and mean log amount of all gifts and of the earlier ones.
+
+    Several gifts at the latest time count as latest together; the greatest of them stands for
+    them. Logs are summed exactly, so the earlier gifts are all gifts less the latest ones and a
+    busy donor needs no second pass.
+    """
+    known = gifts.filter(F.col("donor_id").isNotNull() & F.col("donation_date").isNotNull())
+    moments = known.groupBy("donor_id", "donation_date").agg(
+        F.max("amount").alias("amount"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.ln("amount").cast("decimal(20,10)")).alias("logs"))
+    donors = moments.groupBy("donor_id").agg(
+        F.sum("n").alias("n"), F.sum("logs").alias("logs"),
+        F.max(F.struct("donation_date", "amount", "n", "logs")).alias("latest"))
+    earlier = F.col("n") - F.col("latest.n")
+    return donors.select(
+        "donor_id", F.col("latest.amount").alias("latest_amount"),
+        F.ln("n").alias("all_count"), (F.col("logs") / F.col("n")).cast("double").alias("all_mean"),
+        F.when(earlier > 0, F.ln(earlier)).alias("earlier_count"),
+        F.when(earlier > 0, F.try_divide(F.col("logs") - F.col("latest.logs"), earlier)).cast("double").alias("earlier_mean"))
+
+
+def suggested_gift_amounts(gifts: DataFrame) -> DataFrame:
+    """The amount to ask each donor for next, learned from how earlier gifts led to the latest one.
+
+    A linear model on log amounts. ``backtest_amount`` is what it gives for the latest gift from
+    the earlier ones, NULL for donors with none. Where no donor gave twice there is nothing to
+    learn from, and each donor is asked for the usual (geometric mean) amount of their gifts.
+    """
+    history = staged(giving_history(gifts), "giving-history")
+    repeat = history.filter(F.col("earlier_mean").isNotNull()).withColumn("label", F.ln("latest_amount"))
+    intercept, per_mean, per_count = 0.0, 1.0, 0.0
+    if not repeat.isEmpty():
+        features = VectorAssembler(inputCols=["earlier_mean", "earlier_count"], outputCol="features")
+        model = LinearRegression().fit(features.transform(repeat))
+        intercept, (per_mean, per_count) = model.intercept, model.coefficients.toArray().tolist()
+
+    def predicted(which: str) -> Column:
+        return F.exp(F.lit(intercept) + F.lit(per_mean) * F.col(f"{which}_mean") + F.lit(per_count) * F.col(f"{which}_count"))
+
+    return history.select("donor_id", "latest_amount", predicted("earlier").alias("backtest_amount"),
+                          predicted("all").alias("suggested_amount"))
+
+
 def _features_sql() -> str:
     from almoner.operators.marts import DONOR_FEATURES_SQL
     return DONOR_FEATURES_SQL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators import cleaning, currency, identity, reports
+from almoner.operators import alerts, cleaning, currency, identity, reports
 from almoner.sources.tables import RawTables
 
 
@@ -90,6 +90,11 @@ def donor_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.donor_identity_clusters(RawTables(spark, root).crm_data)
 
 
+def failed_payment_bursts(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return alerts.failed_payment_bursts(t.transactions, t.donations)
+
+
 def currency_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.currency_mix(_gifts(spark, root))
 

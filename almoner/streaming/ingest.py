@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.functions.columns import MONEY, is_valid_amount
+from almoner.functions.columns import MONEY, is_valid_amount, money_sum
 from almoner.operators import cleaning, landing
 from almoner.session import use_utc
 from almoner.sources.sinks import stream_append, stream_quarantine
@@ -209,6 +209,22 @@ def stream_donation_trends(spark: SparkSession, source: str, gold_path: str, che
     return scan_parquet(spark, gold_path).orderBy(F.col("month").asc_nulls_first())
 
 
+def stream_daily_arrivals(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Money and number of valid gifts per project and day of arrival, kept current as files arrive.
+
+    The totals are rewritten from the state with every micro-batch, so a restart neither repeats
+    nor loses a gift. The state is one row per project and day.
+    """
+    gifts = cleaning.valid_gifts(read_stream(spark, source, "donations", max_files_per_trigger))
+    daily = (gifts.groupBy("project_id", F.to_date("file_landed_at").alias("day"))
+             .agg(money_sum("amount").alias("total_donations"), F.count(F.lit(1)).alias("donation_count")))
+    q = (daily.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out_path))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return scan_parquet(spark, out_path, daily.schema)
+
+
 def quarantine_events(df: DataFrame, table: str) -> DataFrame:
     """(table_name, arrival_date, error) per input row; error is NULL for a kept row."""
     if table == "donations":
