@@ -1,8 +1,9 @@
 """Groups of texts whose word shingles overlap by a Jaccard similarity of 0.8 or more.
 
-The join is exact: no link is missed and none is guessed. Three facts keep it small:
+The join is exact: no link is missed and none is guessed. Four facts keep it small:
 
 * Texts with equal shingle sets are one set, however many copies there are.
+* Different sets of which one has up to three shingles overlap by less than 80 %.
 * Linked sets share at least 80 % of their shingles, so a set of which more than 20 % occur
   nowhere else has no link. This settles almost all texts.
 * Put the shingles of the others in order from rare to common: two linked sets share one among
@@ -27,6 +28,7 @@ from almoner.operators.graph import connected_components, shared_key_edges
 from almoner.sources.sinks import staged
 
 PERCENT = 80
+LEAST_SHINGLES = 4  # the smallest set that can be linked with a different one
 SHINGLES_PER_BUCKET = 1_000_000
 SHINGLES_PER_WRITE = 2_000_000
 BLOCK_SETS = 4096
@@ -68,7 +70,7 @@ def _by_bucket(bits: int):
         seen, held, ids, size = set(), [], [], 0
         for batch in batches:
             for shingles in shingle_sets(batch["text"].to_pylist()):
-                if len(shingles) and (key := set_id(shingles)) not in seen:
+                if len(shingles) >= LEAST_SHINGLES and (key := set_id(shingles)) not in seen:
                     seen.add(key)
                     held.append(shingles)
                     ids.append(key)
