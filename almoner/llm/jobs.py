@@ -13,6 +13,7 @@ from almoner.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 DOMAIN_WEIGHTS = {"good": 0.95, "low quality": 0.04, "toxic": 0.01}
+UNWANTED_DOMAINS = ("low quality", "toxic")  # their weights are upper limits
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,10 +38,10 @@ def domains(labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to show each document, so that good, low-quality and toxic text reach their target shares."""
+    """How often to show each document, so that all good text counts and low-quality and toxic text keep to their limits."""
     documents = _table(spark, folder, "documents")
     model, names = mixing.train_domain_model(documents, domains(_table(spark, folder, "labels")))
-    return mixing.mix_to_targets(documents, model, names, DOMAIN_WEIGHTS)
+    return mixing.mix_to_targets(documents, model, names, DOMAIN_WEIGHTS, at_most=UNWANTED_DOMAINS)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ DataFrames, SQL functions and Spark ML.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -76,13 +78,30 @@ def _rate(posterior: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(F.array(*[F.array(*map(F.lit, s)) for s in steps]), F.lit(1.0), step)
 
 
-def fit_rates(documents: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 1e-3) -> list[list[float]]:
+def token_targets(present: list[float], shares: list[float], limited: list[bool]) -> list[float]:
+    """How many tokens each domain should have; for a limited domain, how many it may have at most.
+
+    The domains without a limit get the most tokens for which none of them needs more than it has.
+    Limited domains never lower that: where one has less than its share, the total is smaller by
+    what is missing, and the limits of the others with it.
+    """
+    fullest = min(p / s for p, s, most in zip(present, shares, limited, strict=True) if s > 0 and not most)
+    wanted = fullest * sum(s for s, most in zip(shares, limited, strict=True) if not most)
+    limits = sorted(((p, s) for p, s, most in zip(present, shares, limited, strict=True) if s > 0 and most),
+                    key=lambda x: x[0] / x[1])
+    # The total if the k scarcest limited domains come in whole and the others fill their shares; the smallest is true.
+    total = min((wanted + sum(p for p, _ in limits[:k])) / (1 - sum(s for _, s in limits[k:])) for k in range(len(limits) + 1))
+    return [s * (total if most else fullest) for s, most in zip(shares, limited, strict=True)]
+
+
+def fit_rates(documents: DataFrame, targets: list[float], limited: list[bool], rounds: int = 60,
+              tolerance: float = 1e-3) -> list[list[float]]:
     """Projected-gradient least squares over all documents; returns the steps that give each its rate.
 
     ``documents`` holds ``n_tokens`` and ``posterior``. The error is the sum over domains of the
     squared gap to the target, divided by the tokens now in the domain; with documents weighted by
     their tokens a step of 1 always converges. It ends when no domain misses its target by more than
-    ``tolerance`` of all tokens. A round is one sum over the corpus. Rates are not
+    ``tolerance`` of all tokens; a limited domain misses it only from above. A round is one sum over the corpus. Rates are not
     stored: a document's rate follows from its posterior and the few numbers of each step, so a
     lost executor costs nothing but its own part of one sum.
     """
@@ -94,7 +113,7 @@ def fit_rates(documents: DataFrame, targets: list[float], rounds: int = 60, tole
     steps, now = [], expected([])
     scale = [max(x, 1.0) for x in now]
     for _ in range(rounds):
-        gaps = [x - t for x, t in zip(now, targets, strict=True)]
+        gaps = [max(x - t, 0.0) if most else x - t for x, t, most in zip(now, targets, limited, strict=True)]
         if max(map(abs, gaps)) <= tolerance * sum(targets):
             break
         steps.append([g / s for g, s in zip(gaps, scale, strict=True)])
@@ -103,32 +122,35 @@ def fit_rates(documents: DataFrame, targets: list[float], rounds: int = 60, tole
 
 
 def mix_to_targets(documents: DataFrame, model: PipelineModel, domains: list[str], weights: dict[str, float],
-                   text: str = "text", key: str = "doc_id") -> DataFrame:
+                   text: str = "text", key: str = "doc_id", at_most: Collection[str] = ()) -> DataFrame:
     """``key``, ``n_tokens``, ``domains`` (probability by domain name) and ``rate`` for every document.
 
-    ``weights`` are the wanted shares of tokens by domain; domains without one get none. The total
-    is the largest for which no domain needs more tokens than it has, so rates average 1 at most in
-    each. Tokens are counted as words; texts without words count nothing and keep the rate that
+    ``weights`` are the wanted shares of tokens by domain; domains without one get none. For the
+    domains in ``at_most`` they are upper limits, so a lack of such text costs no other text. The
+    total is the largest for which no other domain needs more tokens than it has, so rates average
+    1 at most in each. Tokens are counted as words; texts without words count nothing and keep the rate that
     their posterior gives.
     """
-    total = sum(weights.get(d, 0.0) for d in domains)
-    if total <= 0:
-        raise ValueError("the weights give none of the learned domains a share")
-    shares = [weights.get(d, 0.0) / total for d in domains]
+    limited = [d in at_most for d in domains]
+    if not any(weights.get(d, 0.0) > 0 and not most for d, most in zip(domains, limited, strict=True)):
+        raise ValueError("the weights give none of the learned domains a share to reach")
+    shares = [weights.get(d, 0.0) / sum(weights.values()) for d in domains]
     scored = model.transform(_features(documents.select(key, text), text))
     held = staged(scored.select(key, F.size(words(F.col(text))).cast("long").alias("n_tokens"),
                                 vector_to_array("_probability").alias("posterior")), "domain-posteriors")
     present = held.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[k]) for k in range(len(domains))]).first()
-    largest = min(((x or 0.0) / s for x, s in zip(present, shares, strict=True) if s > 0), default=0.0)
-    steps = fit_rates(held, [s * largest for s in shares])
+    steps = fit_rates(held, token_targets([x or 0.0 for x in present], shares, limited), limited)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("posterior"))
     return held.select(key, "n_tokens", named.alias("domains"), _rate(F.col("posterior"), steps).alias("rate"))
 
 
-def left_out(rated: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keys of the documents that a mix without repeats drops: each stays with a probability of its rate.
+def left_out(rated: DataFrame, unwanted: Collection[str], key: str = "doc_id") -> DataFrame:
+    """Keys of the documents that a mix without repeats drops.
 
+    Only documents that more likely than not belong to the ``unwanted`` domains are dropped: each
+    stays with a probability of its rate. All others stay, as no repeats could make up for them.
     A hash of the key decides, so the same documents stay in every run.
     """
+    doubt = sum((F.coalesce(F.try_element_at("domains", F.lit(d)), F.lit(0.0)) for d in unwanted), F.lit(0.0))
     chance = F.pmod(F.xxhash64(F.lit("mix"), key), F.lit(1 << 30)) / float(1 << 30)
-    return rated.filter(chance >= F.col("rate")).select(key)
+    return rated.filter((doubt > 0.5) & (chance >= F.col("rate"))).select(key)

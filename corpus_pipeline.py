@@ -30,10 +30,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text until good text has its target share."""
+    """Thin out low-quality and toxic text to its largest allowed share; all other documents stay."""
     model, names = mixing.train_domain_model(docs, jobs.domains(spark.read.parquet(table_path(sf_dir, "labels"))))
-    rated = mixing.mix_to_targets(docs, model, names, jobs.DOMAIN_WEIGHTS)
-    return docs.join(staged(mixing.left_out(rated), "left-out"), "doc_id", "left_anti").select(docs.columns)
+    rated = mixing.mix_to_targets(docs, model, names, jobs.DOMAIN_WEIGHTS, at_most=jobs.UNWANTED_DOMAINS)
+    return docs.join(staged(mixing.left_out(rated, jobs.UNWANTED_DOMAINS), "left-out"), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -287,6 +287,23 @@ def test_mixing_reaches_its_targets(spark, medium):
         assert abs(sum(r.rate * r.n_tokens * r.domains[name] for r in rows) / total - share) < 0.01
 
 
+def test_scarce_unwanted_text_costs_no_good_text(spark, medium):
+    labels = jobs.domains(spark.read.parquet(f"{medium}/labels.parquet"))
+    good = documents(spark, medium).join(labels.filter("domain = 'good'"), "doc_id", "left_semi")
+    bad = documents(spark, medium).join(labels.filter("domain <> 'good'"), "doc_id", "left_semi")
+    few = good.union(bad.orderBy("doc_id").limit(4)).select(good.columns)
+    kept = corpus_pipeline.mix_sources(spark, few, medium)
+    assert kept.join(good, "doc_id", "left_semi").count() == good.count()
+
+
+def test_limits_never_lower_the_target_of_other_text():
+    shares, limited = [0.9, 0.05, 0.05], [False, True, True]
+    assert mixing.token_targets([900.0, 500.0, 500.0], shares, limited) == pytest.approx([900, 50, 50])
+    assert mixing.token_targets([900.0, 0.0, 0.0], shares, limited)[0] == pytest.approx(900)
+    # One token of the last domain: the other limit is 5 % of what is there, not of what could be.
+    assert mixing.token_targets([900.0, 500.0, 1.0], shares, limited)[:2] == pytest.approx([900, 901 / 0.95 * 0.05])
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, medium):
     docs = documents(spark, medium)
     before = docs.count()
