@@ -191,9 +191,10 @@ def _set_links(documents: DataFrame, sets: DataFrame, block_sets: int) -> DataFr
     near = staged(near, "neighbourhoods")
     blocks = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
     # A neighbourhood above block_sets is cut into blocks, and every two of them meet in a task of their own.
+    # The set's id decides on its block, not its shingles: near copies share those and would all fall into one.
     placed = (candidates.join(near.join(staged(blocks, "blocks"), "component").withColumnRenamed("node", "set_id"),
                               "set_id")
-              .withColumn("block", F.pmod(F.hash(F.col("rare")[0]), "blocks"))
+              .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (placed.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                           "block", "set_id", "n_shingles", "shingles")

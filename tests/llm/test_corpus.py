@@ -213,6 +213,21 @@ def test_near_duplicates_equal_brute_force(spark, small, block):
     assert got == _plain_groups([tuple(x) for x in docs.collect()])
 
 
+def test_copies_of_one_template_meet_in_small_blocks(spark, monkeypatch):
+    # Made-up template copies that differ in one number only, so that all share the same rarest shingle.
+    template = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(i, f"{template} {i}") for i in range(400)], "doc_id long, text string")
+    compare, most = near_duplicates._links, 3 * 50
+
+    def bounded(table):
+        assert table.num_rows <= most, f"{table.num_rows} sets in one task"
+        return compare(table)
+
+    monkeypatch.setattr(near_duplicates, "_links", bounded)
+    got = near_duplicates.group_near_duplicates(docs, block_sets=50).collect()
+    assert len(got) == 400 and {r.component_id for r in got} == {0}
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates.group_near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
