@@ -19,7 +19,9 @@ from almoner.llm.training_pages import PageComposer
 BLOCKS = ("html body div section article main p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption "
           "blockquote pre figure figcaption address nav header footer aside form fieldset details summary hr center").split()
 # Elements whose content is never text of the page.
-UNSEEN = "head script style template noscript svg iframe object canvas select option textarea button".split()
+UNSEEN = "head title script style template noscript svg iframe object canvas select datalist option textarea button".split()
+# Elements that can stand in a head; any other one, or text, ends a head without an end tag.
+IN_HEAD = "html head title base basefont bgsound link meta style script noscript noframes template".split()
 EMPTY = "area base br col embed hr img input link meta param source track wbr".split()
 # Elements that an element of the same group ends when its end tag is missing.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -42,7 +44,7 @@ KINDS = (("p",), ("h1", "h2", "h3", "h4", "h5", "h6"), ("li", "dt", "dd"), ("ul"
 _BIT_OF_NAME = {word: 1 << i for i, words in enumerate(NAMES.values()) for word in words.split()}
 _BIT_OF_TAG = {tag: 1 << (len(NAMES) + i) for i, tags in enumerate(KINDS) for tag in tags}
 _BITS = len(NAMES) + len(KINDS)
-_BLOCKS, _UNSEEN, _EMPTY = frozenset(BLOCKS), frozenset(UNSEEN), frozenset(EMPTY)
+_BLOCKS, _UNSEEN, _EMPTY, _IN_HEAD = frozenset(BLOCKS), frozenset(UNSEEN), frozenset(EMPTY), frozenset(IN_HEAD)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -63,10 +65,12 @@ class PageReader(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body":
+        if (tag == "body" or (self._unseen == ["head"] and tag not in _IN_HEAD)
+                or (tag == "option" and self._unseen[:1] == ["option"])):
             self._unseen.clear()
-        elif self._unseen or tag in _UNSEEN:
-            if tag in _UNSEEN:
+        if self._unseen or tag in _UNSEEN:
+            # In an option outside of a list all elements are noted, to tell their end tags from those around it.
+            if tag in _UNSEEN or (self._unseen[0] == "option" and tag not in _EMPTY):
                 self._unseen.append(tag)
             return
         if tag == "a":
@@ -106,7 +110,10 @@ class PageReader(HTMLParser):
         if self._unseen:
             if tag in self._unseen:
                 del self._unseen[self._unseen.index(tag):]
-            return
+                return
+            if self._unseen[0] != "option":
+                return
+            self._unseen.clear()  # the end of an element around an option ends the option too
         if tag == "a":
             self._in_link = max(0, self._in_link - 1)
         elif tag in _BLOCKS:
@@ -114,6 +121,8 @@ class PageReader(HTMLParser):
             self._end_open((tag,), ())
 
     def handle_data(self, data):
+        if self._unseen == ["head"] and data.strip():
+            self._unseen.clear()
         if self._unseen:
             return
         element = self._open[-1][1]

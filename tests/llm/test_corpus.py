@@ -274,6 +274,18 @@ def test_main_text_of_pages_with_unseen_layouts():
     assert main_text.extract([page, None, "", "<"], model)[:3] == ["A & B\n\nOne two\n\nThree", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<body><datalist id=d><option value=a><option value=b></datalist><p>Seen</p>",
+    "<body><div><option>a<option><b>b</b> c</div><p>Seen</p>",
+    "<body><select><option>a<option>b</select><p>Seen</p>",
+    "<!doctype html><head><meta charset=utf-8><title>Name</title><script>x</script><p>Seen</p>",
+    "<head><title>Name</title>\n Seen",
+    "<head><title>Name</title><img src=a><title>Other</title></head><body><p>Seen</p>",
+])
+def test_missing_end_tags_hide_no_text(page):
+    assert "".join(text for _, _, text in main_text.PageReader(page).pieces).strip() == "Seen"
+
+
 def test_quality_measures_equal_plain_counts(spark, small):
     docs = documents(spark, small).select("doc_id", "text").union(odd_documents(spark).select(F.col("doc_id") + 20_000, "text"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
