@@ -98,7 +98,7 @@ def _repeated(table: pa.Table) -> pa.Table:
     full = shingles[shared].astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
     count = count[shared].astype(np.int32)
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    ends = [*cuts[1:], len(owner)]
+    ends = [*cuts[1:], len(owner)] if len(cuts) else []  # no set shares a shingle of this bucket
     return pa.table({"set_id": pa.array(sets[owner[cuts]]), "n": pa.array(np.diff(cuts, append=len(owner))),
                      "shingles": pa.array([full[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
                      "counts": pa.array([count[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())})

@@ -228,6 +228,12 @@ def test_copies_of_one_template_meet_in_small_blocks(spark, monkeypatch):
     assert len(got) == 400 and {r.component_id for r in got} == {0}
 
 
+def test_unlike_documents_stand_alone(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six seven eight nine"), (2, "a b c d e f g h i j k")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()} == {1: 1, 2: 2}
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates.group_near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
