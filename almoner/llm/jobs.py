@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import (byte_bpe, language, main_text, mixing, near_duplicates, neighbours, personal_data, quality, toxicity,
+from almoner.llm import (byte_bpe, centroids, language, main_text, mixing, near_duplicates, neighbours, personal_data, quality, toxicity,
                          warc)
+from almoner.llm.vectors import whole_vectors
 from almoner.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +106,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, among 16, and how closely the clusters fit."""
+    rows = whole_vectors(_table(spark, folder, "embeddings"), "embedding", 64, F.col("vec_id"), size=64)
+    found = centroids.cluster_vectors(rows, "vec_id", clusters=16, rounds=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
