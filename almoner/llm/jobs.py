@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm import (byte_bpe, centroids, language, main_text, mixing, near_duplicates, neighbours, personal_data, quality, toxicity,
+from almoner.llm import (byte_bpe, centroids, language, likelihood, main_text, mixing, near_duplicates, neighbours, personal_data, quality, toxicity,
                          warc)
 from almoner.llm.vectors import whole_vectors
 from almoner.sources.tables import table_path
@@ -60,9 +60,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted", "toxic_sentences")
 
 
+def vocabulary(ranks: str | None = None) -> list[bytes]:
+    """The multilingual byte-level vocabulary; by default from the folder that TOKENIZER_DIR names."""
+    return byte_bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def tokenizer(spark: SparkSession, ranks: str | None = None) -> byte_bpe.Tokenizer:
-    """The multilingual byte-level tokenizer; by default from the folder that TOKENIZER_DIR names."""
-    return byte_bpe.Tokenizer(spark, byte_bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    return byte_bpe.Tokenizer(spark, vocabulary(ranks))
 
 
 def token_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
@@ -114,3 +118,12 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = centroids.cluster_vectors(rows, "vec_id", clusters=16, rounds=3)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """How probable every document is, by word counts and by subword pieces learned from six sevenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = likelihood.train_likelihood_model(documents, ~_held_out(7, 2), vocabulary(ranks))
+    return likelihood.score_likelihood(documents, model).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
