@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from almoner.operators import landing
 from almoner.session import new_run_dir
 from almoner.sources.sinks import parquet_append
-from almoner.sources.tables import RawTables, scan_parquet
+from almoner.sources.tables import RawTables, path_exists, read_if_exists, scan_parquet
 
 LOG_COLUMNS = ("file_id", "inbox", "run_no", "target", "md5", "logged_at")
 
@@ -29,17 +29,6 @@ class LandingResult:
     summary: DataFrame
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return scan_parquet(spark, path) if _exists(spark, path) else None
-
-
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The landed lines; inbox and target are folder names and are read as text, whatever they look like."""
     return scan_parquet(spark, f"{root}/bronze", landing.BRONZE_SCHEMA)
@@ -49,19 +38,23 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
     """Land every offered file in run order; files already landed for their target are skipped.
 
     Files are told apart by fingerprint and counts alone; only the text of files that land is
-    read again. Offering files that the log already holds gives the same summary and lands
-    nothing a second time. A target that changes in a run is backed up once for that run; each
+    read again. The log keeps each landed file's verdict, so any run can be offered again, also after
+    later ones: it gives the same summary and lands nothing a second time. A target that changes in a run is backed up once for that run; each
     copied row keeps its landing position, so what a file found there is the rows before its own.
 
     Data is written before the log entry, so a crash between the two can only land a file
     twice (never lose it); ``deduplicate_donations`` removes such repeats downstream.
     """
-    manifest = _read_if_exists(spark, f"{root}/landing_log")
-    prior_bronze = read_bronze(spark, root) if _exists(spark, f"{root}/bronze") else None
+    manifest = read_if_exists(spark, f"{root}/landing_log")
+    prior_bronze = read_bronze(spark, root) if path_exists(spark, f"{root}/bronze") else None
     files = landing.discover_files(inbox_files)
     counted = landing.data_line_counts(landing.fingerprint_files(files))
-    earlier_files = None if manifest is None else manifest.join(counted.select("file_id"), "file_id", "left_anti")
-    classified = landing.classify_changes(counted, earlier_files)
+    if manifest is None:
+        classified = landing.classify_changes(counted)
+    else:
+        offered_first = counted.join(manifest.select("file_id"), "file_id", "left_anti")
+        classified = landing.classify_changes(offered_first, manifest).unionByName(
+            counted.join(manifest.select("file_id", "change"), "file_id"))
     staged = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
     classified.write.parquet(staged)
     classified = scan_parquet(spark, staged)
@@ -89,7 +82,7 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
                       "backup_stamp"))
     parquet_append(copies, f"{root}/backups", ["inbox", "target", "backup_stamp"])
     parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
-    log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count"), "file_id")
+    log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count", "change"), "file_id")
     parquet_append(log, f"{root}/landing_log")
     logged = scan_parquet(spark, f"{root}/landing_log")
     return LandingResult(classified, logged, plan, landing.landing_summary(classified))

@@ -49,6 +49,15 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    return scan_parquet(spark, path) if path_exists(spark, path) else None
+
+
 class RawTables:
     """Lazy access to the raw tables under one folder, e.g. ``RawTables(spark, root).donations``."""
 

@@ -133,6 +133,17 @@ def test_landing_job_is_idempotent_and_backs_up(spark, small, tmp_path):
     assert logged == 0
 
 
+def test_an_earlier_run_can_be_offered_again(spark, small, tmp_path):
+    inbox = read_raw(spark, small, "inbox_files")
+    root = str(tmp_path / "landing")
+    offer = lambda runs: sorted(run_landing(spark, inbox.filter(F.col("run_no").isin(runs)), root).summary.collect())
+    first, second = offer([1, 2]), offer([3, 4, 5])
+    bronze, logged = read_bronze(spark, root).count(), scan_parquet(spark, f"{root}/landing_log").count()
+    assert any(r.backups for r in second) and any(r.files_skipped for r in second)
+    assert offer([1, 2]) == first and offer([3, 4, 5]) == second
+    assert (read_bronze(spark, root).count(), scan_parquet(spark, f"{root}/landing_log").count()) == (bronze, logged)
+
+
 def test_inbox_names_stay_text(spark, tmp_path):
     # Made-up inbox whose name looks like a number.
     row = (1, "007", 1, "donations.csv", dt.datetime(2024, 1, 1), "donation_id\r\nd1\r\n")
