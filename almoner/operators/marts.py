@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.sql import SHIFT_TIMES, VALID_GIFTS, age_group as sql_age_group, money, pct, r2
@@ -21,8 +21,17 @@ from almoner.functions.columns import (age_group, days_between, money_partial, m
 AS_OF = dt.date(2025, 1, 1)
 
 
-def _gifts_by(gifts: DataFrame, key: str) -> DataFrame:
-    return gifts.groupBy(key).agg(money_partial("amount").alias("_money"), F.count(F.lit(1)).alias("_n"))
+def _gifts_by(gifts: DataFrame, *keys: str | Column) -> DataFrame:
+    """Money and number of gifts per key; ``gifts`` are single gifts or stored totals of them (see ``totals``)."""
+    totalled = "gift_count" in gifts.columns
+    return gifts.groupBy(*keys).agg((F.sum("money") if totalled else money_partial("amount")).alias("_money"),
+                                    (F.sum("gift_count") if totalled else F.count(F.lit(1))).alias("_n"))
+
+
+def _shifts_by(shifts: DataFrame, key: str) -> DataFrame:
+    """Seconds and number of shifts per key, from single shifts or stored totals of them."""
+    count = F.sum("shift_count") if "shift_count" in shifts.columns else F.count(F.lit(1))
+    return shifts.groupBy(key).agg(F.sum("shift_seconds").alias("_secs"), count.alias("_n"))
 
 
 def donations_per_project(gifts: DataFrame, projects: DataFrame) -> DataFrame:
@@ -46,8 +55,7 @@ GROUP BY p.project_id, p.project_name
 
 def volunteer_hours_per_project(shifts: DataFrame, projects: DataFrame) -> DataFrame:
     """Hours of silver shifts per (project_id, project_name)."""
-    per = (shifts.groupBy("project_id").agg(F.sum("shift_seconds").alias("_secs"))
-           .join(projects.select("project_id", "project_name"), "project_id"))
+    per = _shifts_by(shifts, "project_id").join(projects.select("project_id", "project_name"), "project_id")
     return per.groupBy("project_id", "project_name").agg(seconds_sum_hours("_secs").alias("total_hours"))
 
 
@@ -101,8 +109,8 @@ FROM (
 
 def donor_activity(gifts: DataFrame) -> DataFrame:
     """Money and gifts per (donor_id, donor_name) as stored, largest giver first."""
-    agg = (gifts.groupBy("donor_id", "donor_name")
-           .agg(money_sum("amount").alias("total_donations"), F.count(F.lit(1)).alias("donation_count")))
+    agg = _gifts_by(gifts, "donor_id", "donor_name").select(
+        "donor_id", "donor_name", F.col("_money").cast("double").alias("total_donations"), F.col("_n").alias("donation_count"))
     return agg.orderBy(F.col("total_donations").desc(), F.col("donor_id").asc_nulls_first(),
                        F.col("donor_name").asc_nulls_first())
 
@@ -117,9 +125,7 @@ ORDER BY total_donations DESC, donor_id ASC NULLS FIRST, donor_name ASC NULLS FI
 
 def volunteer_engagement(shifts: DataFrame, volunteers: DataFrame) -> DataFrame:
     """Hours and shifts per volunteer age band; a re-registered volunteer id pairs once per row."""
-    per = (shifts.groupBy("volunteer_id")
-           .agg(F.sum("shift_seconds").alias("_secs"), F.count(F.lit(1)).alias("_n"))
-           .join(volunteers.select("volunteer_id", "age"), "volunteer_id"))
+    per = _shifts_by(shifts, "volunteer_id").join(volunteers.select("volunteer_id", "age"), "volunteer_id")
     return (per.withColumn("age_group", age_group("age")).groupBy("age_group")
             .agg(seconds_sum_hours("_secs").alias("total_hours"), F.sum("_n").cast("bigint").alias("shift_count")))
 
@@ -147,9 +153,10 @@ FROM beneficiaries GROUP BY aid_type
 
 def transaction_success_rate(transactions: DataFrame) -> DataFrame:
     """Attempts per provider and the share whose status is exactly 'Success'."""
+    totalled = "attempt_count" in transactions.columns
     agg = (transactions.groupBy("payment_provider")
-           .agg(F.count(F.lit(1)).alias("total_transactions"),
-                F.count_if(F.col("status") == "Success").alias("successful_transactions")))
+           .agg((F.sum("attempt_count") if totalled else F.count(F.lit(1))).alias("total_transactions"),
+                (F.sum("success_count") if totalled else F.count_if(F.col("status") == "Success")).alias("successful_transactions")))
     return agg.withColumn("success_rate", percent(F.col("successful_transactions"), F.col("total_transactions")))
 
 
@@ -163,8 +170,8 @@ FROM transactions GROUP BY payment_provider
 
 def donation_trends(gifts: DataFrame) -> DataFrame:
     """Money and gifts per calendar month (a UTC timestamp at the month's start), oldest first."""
-    agg = (gifts.groupBy(F.date_trunc("month", "donation_date").alias("month"))
-           .agg(money_sum("amount").alias("total_donations"), F.count(F.lit(1)).alias("donation_count")))
+    agg = _gifts_by(gifts, F.date_trunc("month", "donation_date").alias("month")).select(
+        "month", F.col("_money").cast("double").alias("total_donations"), F.col("_n").alias("donation_count"))
     return agg.orderBy(F.col("month").asc_nulls_first())
 
 

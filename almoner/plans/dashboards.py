@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.operators import alerts, cleaning, currency, identity, reports
+from almoner.operators import alerts, cleaning, currency, history, identity, reports
 from almoner.sources.tables import RawTables
 
 
@@ -109,3 +109,16 @@ def volunteer_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def donations_in_usd(spark: SparkSession, root: str) -> DataFrame:
     return currency.donations_in_usd(_gifts(spark, root), RawTables(spark, root).exchange_rates)
+
+
+def donor_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every donor's names and emails with the days on which they held, and the gifts of those days."""
+    t = RawTables(spark, root)
+    return history.donor_history(t.donations, t.crm_data)
+
+
+def donation_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid gift with the name and email that its donor had on the day of the gift."""
+    t = RawTables(spark, root)
+    gifts = cleaning.valid_gifts(t.donations).select("donation_id", "donor_id", "donation_date", "amount")
+    return history.details_on_day(gifts, history.donor_history(t.donations, t.crm_data))
