@@ -1,7 +1,9 @@
-"""Alerts: bursts of failed payments, and days on which a project receives far more than usual."""
+"""Alerts: failed and missing payments, unusual days of a project, and regular donors who stop giving."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,3 +94,58 @@ levels AS (SELECT project_id, day, total_donations, donation_count, avg(x) AS ba
 SELECT l.* FROM levels l JOIN spans s ON s.project_id IS NOT DISTINCT FROM l.project_id
 WHERE baseline > 0 AND total_donations > baseline + 3 * deviation AND l.day >= s.first_day + 28
 """
+
+
+def unpaid_gifts(gifts: DataFrame, days: int = 7, now: dt.datetime | None = None) -> DataFrame:
+    """Gifts for which no successful payment had landed ``days`` after the gift did, and whether one was attempted.
+
+    ``gifts`` has one summary per gift (see ``streaming.summaries``). With ``now``, only deadlines that
+    have passed by then count; without, all do. What lands after a deadline never changes its alert.
+    """
+    due = gifts.filter(F.col("landed_at").isNotNull()).withColumn("alert_at", F.col("landed_at") + F.make_dt_interval(days=F.lit(days)))
+    if now is not None:
+        due = due.filter(F.col("alert_at") < F.lit(now).cast("timestamp"))
+    in_time = lambda moment: F.coalesce(F.col(moment) <= F.col("alert_at"), F.lit(False))
+    return due.filter(~in_time("paid_at")).select("donation_id", "donor_id", "amount", "landed_at", "alert_at", in_time("tried_at").alias("attempted"))
+
+
+UNPAID_GIFT_ALERTS_SQL = f"""
+WITH {VALID_GIFTS},
+gifts AS (SELECT * FROM (SELECT donation_id, donor_id, amount, file_landed_at AS landed_at, row_number() OVER (
+            PARTITION BY donation_id ORDER BY file_landed_at, amount DESC, donor_id ASC NULLS LAST) AS n
+          FROM valid_gifts WHERE donation_id IS NOT NULL) WHERE n = 1)
+SELECT donation_id, donor_id, amount, landed_at, landed_at + INTERVAL 7 DAY AS alert_at,
+       EXISTS (SELECT 1 FROM transactions t WHERE t.donation_id = g.donation_id AND t.file_landed_at <= landed_at + INTERVAL 7 DAY) AS attempted
+FROM gifts g
+WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.donation_id = g.donation_id AND lower(trim(status)) = 'success'
+                  AND t.file_landed_at <= landed_at + INTERVAL 7 DAY)
+"""
+
+
+def lapsed_donors(arrivals: DataFrame, until: dt.date, silent_days: int = 180, least_gifts: int = 10) -> DataFrame:
+    """The days, up to ``until``, on which a regular donor's latest known gift was exactly ``silent_days`` old.
+
+    ``arrivals`` has one summary per donor and day of arrival (see ``streaming.summaries``). On a day, the
+    gifts that landed on earlier days are known. So what is known after one arrival holds up to and including the
+    day of the next, and later arrivals never change an earlier lapse. The windows see one row per donor and day.
+    """
+    so_far = Window.partitionBy("donor_id").orderBy("day")
+    lapse = F.date_add("last_gift", silent_days)
+    known = arrivals.select(
+        "donor_id", "day", F.lead("day").over(so_far).alias("_next"), F.max("last_gift").over(so_far).alias("last_gift"),
+        F.sum("gifts").over(so_far).alias("donation_count"), F.sum("money").over(so_far).cast("double").alias("total_donations"))
+    return (known.withColumn("lapsed_on", lapse)
+            .filter((F.col("lapsed_on") > F.col("day")) & F.coalesce(F.col("lapsed_on") <= F.col("_next"), F.lit(True))
+                    & (F.col("lapsed_on") <= F.lit(until)) & (F.col("donation_count") >= least_gifts))
+            .select("donor_id", "lapsed_on", "last_gift", "donation_count", "total_donations"))
+
+
+LAPSED_DONOR_EVENTS_SQL = f"""
+WITH {VALID_GIFTS},
+gifts AS (SELECT donor_id, CAST(donation_date AS DATE) AS gift_day, file_landed_at, amount FROM valid_gifts
+          WHERE donor_id IS NOT NULL AND donation_date IS NOT NULL),
+days AS (SELECT DISTINCT donor_id, gift_day + 180 AS lapsed_on FROM gifts WHERE gift_day + 180 <= DATE '2025-01-01')
+SELECT donor_id, lapsed_on, max(gift_day) AS last_gift, count(*)::BIGINT AS donation_count, {money()} AS total_donations
+FROM days JOIN gifts USING (donor_id) WHERE file_landed_at < lapsed_on
+GROUP BY donor_id, lapsed_on HAVING max(gift_day) = lapsed_on - 180 AND count(*) >= 10
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from almoner.operators import alerts, cleaning, currency, history, identity, reports
+from almoner.operators import alerts, cleaning, currency, history, identity, reach, reports
+from almoner.sources.sinks import staged
 from almoner.sources.tables import RawTables
 
 
@@ -122,3 +124,10 @@ def donation_receipts(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     gifts = cleaning.valid_gifts(t.donations).select("donation_id", "donor_id", "donation_date", "amount")
     return history.details_on_day(gifts, history.donor_history(t.donations, t.crm_data))
+
+
+def donors_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts and estimated number of different donors for every run of months, from stored daily summaries."""
+    days = staged(reach.daily_donors(_gifts(spark, root)), "daily-donors")
+    return reach.donors_in_periods(days, reach.month_periods(days)).select(
+        F.col("first_day").alias("first_month"), F.trunc("last_day", "month").alias("last_month"), "gift_count", "approx_donor_count")
