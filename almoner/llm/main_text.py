@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -60,6 +61,7 @@ class PageReader(HTMLParser):
         self.parent, self.depth, self.bits, self.marked, self.links = [0], [0], [0], [False], [0]
         self.pieces: list[tuple[int, int, str]] = []
         self._open: list[tuple[str, int]] = [("", 0)]
+        self._open_tags: Counter[str] = Counter()
         self._unseen, self._in_link, self._block = [], 0, 0
         self.feed(html)
         self.close()
@@ -75,6 +77,8 @@ class PageReader(HTMLParser):
             return
         if tag == "a":
             self._in_link += 1
+        elif tag == "br":
+            self.pieces.append((self._open[-1][1], self._block, "\n"))
         if tag not in _BLOCKS:
             return
         self._block += 1
@@ -91,6 +95,7 @@ class PageReader(HTMLParser):
             marked = marked or name == "data-main"
         above = self._open[-1][1]
         self._open.append((tag, len(self.parent)))
+        self._open_tags[tag] += 1
         self.parent.append(above)
         self.depth.append(self.depth[above] + 1)
         self.bits.append(bits)
@@ -99,8 +104,11 @@ class PageReader(HTMLParser):
 
     def _end_open(self, tags, within):
         """End the innermost open element of these tags, unless it lies outside of one of ``within``."""
+        if not any(self._open_tags[t] for t in tags):
+            return  # else each tag without a partner would go through all elements around it
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] in tags:
+                self._open_tags.subtract(t for t, _ in self._open[i:])
                 del self._open[i:]
                 return
             if self._open[i][0] in within:
@@ -131,6 +139,11 @@ class PageReader(HTMLParser):
             self.links[element] += len(data)
 
 
+def _levels(depth: np.ndarray) -> list[np.ndarray]:
+    """The elements at each depth, outermost first."""
+    return np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
+
+
 def _element_features(pages: list[PageReader]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Features of all elements of all pages, with each one's parent, depth and page start."""
     sizes = np.array([len(p.parent) for p in pages])
@@ -147,7 +160,7 @@ def _element_features(pages: list[PageReader]) -> tuple[np.ndarray, np.ndarray,
     np.add.at(stops, at, [t.count(".") + t.count(",") for t in texts])
     links = np.concatenate([p.links for p in pages]).astype(float)
     total = np.stack([own, words, stops, links, np.ones(count)], axis=1)
-    above, levels = bits.copy(), [np.flatnonzero(depth == d) for d in range(int(depth.max()) + 1)]
+    above, levels = bits.copy(), _levels(depth)
     for level in levels[1:]:
         above[level] |= above[parent[level]]
     for level in levels[:0:-1]:
@@ -173,8 +186,7 @@ def train_page_model(pages: int = 600, seed: int = 7) -> BoostedTrees:
     read = [PageReader(composer.page()) for _ in range(pages)]
     rows, parent, depth, _ = _element_features(read)
     holds = np.concatenate([p.marked for p in read])
-    for d in range(int(depth.max()), 0, -1):
-        level = np.flatnonzero(depth == d)
+    for level in _levels(depth)[:0:-1]:
         np.logical_or.at(holds, parent[level], holds[level])
     return fit_trees(rows, holds.astype(float))
 
@@ -191,7 +203,7 @@ def extract(htmls: list[str | None], model: BoostedTrees) -> list[str]:
         return []
     rows, parent, depth, starts = _element_features(pages)
     worth = model.log_odds(rows)
-    levels = [np.flatnonzero(depth == d) for d in range(int(depth.max()) + 1)]
+    levels = _levels(depth)
     for level in levels[:0:-1]:
         np.add.at(worth, parent[level], np.maximum(worth[level], 0))
     kept = np.ones(len(rows), bool)
