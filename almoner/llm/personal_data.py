@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.columns import let
+from almoner.llm.columns import cut_out, free_name, gather, in_pieces, let
 
 NEARBY = 40
 LEAST_SCORE = 0.5
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+_SPAN = "struct<start:int,end:int,value:string>"
 
 
 def digits(value: Column) -> Column:
@@ -72,28 +72,22 @@ def match_spans(text: Column, pattern: str) -> Column:
 
     Spark returns either the matches or what lies between them; their lengths in turn give the places.
     """
-    def place(pieces: Column) -> Column:
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-        def add(done: Column, piece: Column) -> Column:
-            start = done["at"] + F.length(piece["gap"])
-            end = start + F.length(piece["value"])
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-                start.alias("start"), end.alias("end"), piece["value"].alias("value")))).alias("spans"))
-
-        return F.aggregate(pieces, zero, add, lambda done: done["spans"])
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["gap"])
+        end = start + F.length(piece["value"])
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) == 0, F.array().cast(_SPANS)).otherwise(place(F.zip_with(
+        F.size(found) == 0, F.array().cast(f"array<{_SPAN}>")).otherwise(gather(F.zip_with(
             F.slice(F.split(text, pattern, -1), 1, F.size(found)), found,
-            lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))))))
+            lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))), _SPAN, place)))
 
 
-def _scored(text: Column, kind: Kind, rank: int) -> Column:
+def _scored(text: Column, pieces: Column, kind: Kind, rank: int) -> Column:
     """The confirmed matches of one kind, as ``(start, rank, end, kind, value, score)``."""
     def score(span: Column) -> Column:
         first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        around = F.lower(F.substr(text, first + 1, span["end"] - first + NEARBY))
+        around = F.lower(cut_out(pieces, first, span["end"] - first + NEARBY))
         return F.lit(kind.score) + F.when(around.rlike(rf"\b(?:{kind.context})"), kind.near).otherwise(0.0)
 
     return F.transform(F.filter(match_spans(text, kind.pattern), lambda s: kind.confirm(s["value"])), lambda s: F.struct(
@@ -106,17 +100,19 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
     A confirmed email, IP address, card or phone number always stays. The other kinds need a score
     of 0.5, which account numbers reach by their check digits and bare numbers only next to
-    fitting words, and must not overlap one of the first four. NULL and empty texts have no spans.
+    fitting words, and must not overlap one of the first four. NULL and empty texts have no spans. A
+    column ``personal_data`` is replaced.
     """
+    documents = documents.drop("personal_data")
+    checked, pieces, sure, likely = (free_name(documents, c) for c in ("_checked", "_pieces", "_sure", "_likely"))
     # Almost every text without an @ or a digit ends here, after one cheap scan.
-    checked = F.when(F.col(text).rlike("[@0-9]"), F.col(text)).otherwise("")
-    each = {k.name: _scored(F.col("_checked"), k, i) for i, k in enumerate(KINDS)}
-    found = documents.withColumn("_checked", checked).withColumns({
-        "_sure": F.concat(*[each[k] for k in BASE]), "_likely": F.concat(*[each[k.name] for k in KINDS if k.name not in BASE])})
-    likely = F.filter("_likely", lambda s: (s["score"] >= LEAST_SCORE) & ~F.exists(
-        "_sure", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return (found.withColumn("personal_data", F.sort_array(F.concat("_sure", likely)))
-            .drop("_checked", "_sure", "_likely"))
+    found = documents.withColumn(checked, F.when(F.col(text).rlike("[@0-9]"), F.col(text)).otherwise(""))
+    found = found.withColumn(pieces, in_pieces(F.col(checked)))
+    each = {k.name: _scored(F.col(checked), F.col(pieces), k, i) for i, k in enumerate(KINDS)}
+    found = found.withColumns({sure: F.concat(*[each[k] for k in BASE]), likely: F.concat(*[each[k.name] for k in KINDS if k.name not in BASE])})
+    apart = F.filter(likely, lambda s: (s["score"] >= LEAST_SCORE) & ~F.exists(
+        sure, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    return found.withColumn("personal_data", F.sort_array(F.concat(sure, apart))).drop(checked, pieces, sure, likely)
 
 
 def span_list(spans: Column) -> Column:
@@ -129,14 +125,14 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Spans that overlap are masked as one, under the name of the first.
     """
-    def mask(done: Column, span: Column) -> Column:
-        apart = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(apart, F.concat(done["parts"], F.array(
-            F.substr(F.col(text), done["at"] + 1, span["start"] - done["at"]),
-            F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))).otherwise(done["parts"]).alias("parts"))
-
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate("personal_data", zero, mask, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(F.col(text), done["at"] + 1)))
-    found = find_personal_data(documents, text)
-    return found.withColumn(text, F.when(F.size("personal_data") > 0, masked).otherwise(F.col(text))).select(documents.columns)
+    def mask(at: Column, span: Column) -> tuple[Column, Column]:
+        name = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(
+            cut_out(F.col("pieces"), at, span["start"] - at), name)).otherwise(F.array().cast("array<string>"))
+
+    rows = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = find_personal_data(rows).withColumn("pieces", in_pieces(F.col("text")))
+    end = F.array_max(F.transform("personal_data", lambda s: s["end"]))
+    rest = cut_out(F.col("pieces"), end, F.length("text") - end)
+    masked = F.when(F.size("personal_data") > 0, F.concat(F.array_join(gather(F.col("personal_data"), "string", mask), ""), rest)).otherwise(F.col("text"))
+    return found.select(*[(masked if c == text else F.col("row")[c]).alias(c) for c in documents.columns])
