@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -48,17 +49,17 @@ def _telling_terms(rows: DataFrame, domain: str, names: list[str], most: int) ->
 
 
 def train_domain_model(documents: DataFrame, labels: DataFrame, domain: str = "domain", text: str = "text",
-                       key: str = "doc_id", max_rows: int = 10_000, terms: int = 400) -> tuple[PipelineModel, list[str]]:
+                       key: str = "doc_id", max_rows: int = 10_000, terms: int = 400) -> tuple[PipelineModel | None, list[str]]:
     """Multinomial logistic regression, on telling words and measures of form, over the documents of at most about ``max_rows`` labels, and the domain names.
 
     Labels without a domain or key are left out; of several for one key the alphabetically last
-    counts. At least one document must have a label.
+    counts. If no document has a label there is no model and there are no names.
     """
     known = labels.filter(F.col(domain).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(domain).alias(domain))
     sample = staged(labelled_sample(documents.select(key, text), known, key, max_rows), "domain-sample")
     names = [r[0] for r in sample.select(domain).distinct().orderBy(domain).collect()]
     if not names:
-        raise ValueError("no labelled document to learn domains from")
+        return None, []
     labelled = staged(_features(sample, text), "domain-features").withColumn(
         "_label", F.array_position(F.array(*map(F.lit, names)), F.col(domain)).cast("double") - 1)
     stages = [CountVectorizerModel.from_vocabulary(_telling_terms(labelled, domain, names, terms), "_terms", "_counted"),
@@ -94,49 +95,71 @@ def token_targets(present: list[float], shares: list[float], limited: list[bool]
     return [s * (total if most else fullest) for s, most in zip(shares, limited, strict=True)]
 
 
-def fit_rates(documents: DataFrame, targets: list[float], limited: list[bool], rounds: int = 60,
-              tolerance: float = 1e-3) -> list[list[float]]:
+def fit_rates(documents: DataFrame, targets: list[float], limited: list[bool], tolerance: float = 1e-3) -> list[list[float]]:
     """Projected-gradient least squares over all documents; returns the steps that give each its rate.
 
     ``documents`` holds ``n_tokens`` and ``posterior``. The error is the sum over domains of the
-    squared gap to the target, divided by the tokens now in the domain; with documents weighted by
-    their tokens a step of 1 always converges. It ends when no domain misses its target by more than
-    ``tolerance`` of all tokens; a limited domain misses it only from above. A round is one sum over the corpus. Rates are not
+    squared gap to the target, divided by the tokens now in the domain. A step follows its gradient, scaled
+    by how the domains overlap in the documents still in use; if no rate fell to zero it would close all gaps at
+    once. A step that does not lower the error is tried again at half its length. It ends when no domain misses its
+    target by more than ``tolerance`` of all tokens (a limited domain misses it only from above), or when the
+    error hardly falls any more, as the targets can't all be met. A round is one sum over the corpus. Rates are not
     stored: a document's rate follows from its posterior and the few numbers of each step, so a
     lost executor costs nothing but its own part of one sum.
     """
-    def expected(steps):
-        weight = F.col("n_tokens") * _rate(F.col("posterior"), steps)
-        row = documents.agg(*[F.sum(weight * F.col("posterior")[k]) for k in range(len(targets))]).first()
-        return [x or 0.0 for x in row]
-
-    steps, now = [], expected([])
-    scale = [max(x, 1.0) for x in now]
-    for _ in range(rounds):
-        gaps = [max(x - t, 0.0) if most else x - t for x, t, most in zip(now, targets, limited, strict=True)]
-        if max(map(abs, gaps)) <= tolerance * sum(targets):
+    n = len(targets)
+    limited = np.array(limited)
+
+    def measure(steps):
+        """The tokens of each domain at the rates of these steps, and how the domains overlap."""
+        rated = documents.select("n_tokens", "posterior", _rate(F.col("posterior"), steps).alias("rate"))
+        p = [F.col("posterior")[k] for k in range(n)]
+        used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        row = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * x) for x in p], *[F.sum(used * x * y) for x in p for y in p]).first()
+        values = np.array([x or 0.0 for x in row])
+        return values[:n], values[n:].reshape(n, n)
+
+    def gaps(now):
+        return np.where(limited, np.maximum(now - targets, 0), now - targets)
+
+    now, overlap = measure([])
+    scale = np.maximum(now, 1)
+    error = lambda now: float((gaps(now) ** 2 / scale).sum())
+    steps, length = [], 1.0
+    while np.abs(gaps(now)).max() > tolerance * sum(targets) and length > 0.01:
+        open_gaps = (gaps(now) != 0) | ~limited
+        step = np.zeros(n)
+        step[open_gaps] = np.linalg.lstsq(overlap[np.ix_(open_gaps, open_gaps)], gaps(now)[open_gaps], rcond=1e-9)[0]
+        longer = [*steps, (length * step).tolist()]
+        after, overlap_after = measure(longer)
+        if error(after) >= error(now):
+            length /= 2
+            continue
+        settled = error(after) > 0.9 * error(now)
+        steps, now, overlap, length = longer, after, overlap_after, min(1.0, 2 * length)
+        if settled:
             break
-        steps.append([g / s for g, s in zip(gaps, scale, strict=True)])
-        now = expected(steps)
     return steps
 
 
-def mix_to_targets(documents: DataFrame, model: PipelineModel, domains: list[str], weights: dict[str, float],
+def mix_to_targets(documents: DataFrame, model: PipelineModel | None, domains: list[str], weights: dict[str, float],
                    text: str = "text", key: str = "doc_id", at_most: Collection[str] = ()) -> DataFrame:
     """``key``, ``n_tokens``, ``domains`` (probability by domain name) and ``rate`` for every document.
 
     ``weights`` are the wanted shares of tokens by domain; domains without one get none. For the
     domains in ``at_most`` they are upper limits, so a lack of such text costs no other text. The
     total is the largest for which no other domain needs more tokens than it has, so rates average
-    1 at most in each. Tokens are counted as words; texts without words count nothing and keep the rate that
+    1 at most in each. If no domain is known that has a share to reach, there is nothing to mix: every
+    rate is 1 and no domains are named. Tokens are counted as words; texts without words count nothing and keep the rate that
     their posterior gives.
     """
     limited = [d in at_most for d in domains]
+    n_tokens = F.size(words(F.col(text))).cast("long").alias("n_tokens")
     if not any(weights.get(d, 0.0) > 0 and not most for d, most in zip(domains, limited, strict=True)):
-        raise ValueError("the weights give none of the learned domains a share to reach")
+        return documents.select(key, n_tokens, F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
     shares = [weights.get(d, 0.0) / sum(weights.values()) for d in domains]
     scored = model.transform(_features(documents.select(key, text), text))
-    held = staged(scored.select(key, F.size(words(F.col(text))).cast("long").alias("n_tokens"),
+    held = staged(scored.select(key, n_tokens,
                                 vector_to_array("_probability").alias("posterior")), "domain-posteriors")
     present = held.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[k]) for k in range(len(domains))]).first()
     steps = fit_rates(held, token_targets([x or 0.0 for x in present], shares, limited), limited)
