@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.llm.columns import free_name
 from almoner.llm.sampling import bounded_sample, small_batches
 
 UNDETERMINED = "und"
@@ -146,8 +147,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)],
                                           ["lang_pred", "score"])
 
-    found = documents.withColumn("_found", score(text))
-    return found.withColumns({c: F.col("_found")[c] for c in ("lang_pred", "score")}).drop("_found")
+    found = free_name(documents, "_found")
+    return documents.withColumn(found, score(text)).withColumns({c: F.col(found)[c] for c in ("lang_pred", "score")}).drop(found)
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, text: str = "text",

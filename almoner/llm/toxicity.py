@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.llm.columns import free_name
 from almoner.llm.sampling import labelled_sample, small_batches
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -141,5 +142,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
                       pa.list_(pa.string()))],
             ["score", "predicted", "toxic_sentences"])
 
-    found = documents.withColumn("_found", score(text))
-    return found.withColumns({c: F.col("_found")[c] for c in ("score", "predicted", "toxic_sentences")}).drop("_found")
+    found = free_name(documents, "_found")
+    return documents.withColumn(found, score(text)).withColumns({c: F.col(found)[c] for c in ("score", "predicted", "toxic_sentences")}).drop(found)

@@ -100,6 +100,8 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     """The store behind a path of the shared folder: local or mounted, or any that Arrow can open."""
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
+    for scheme in ("s3a://", "s3n://"):  # Hadoop's names for a store that Arrow calls s3
+        path = path.replace(scheme, "s3://", 1) if path.startswith(scheme) else path
     return fs.FileSystem.from_uri(path)
 
 
@@ -109,14 +111,12 @@ def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> D
     Payloads below ``least_bytes`` never refer to another. Only digests that occur twice or more
     are joined back, from a written table, so a payload that very many pages share can be split.
     """
-    hashed = pages.withColumns({"_digest": F.sha1(F.coalesce("html", F.lit("")).cast("binary")),
-                                "_size": F.octet_length(F.coalesce("html", F.lit("")))})
-    latest = staged(hashed.filter(F.col("_size") >= least_bytes).groupBy("_digest")
-                    .agg(F.max("page_id").alias("_latest"), F.count("page_id").alias("_n"))
-                    .filter("_n > 1").drop("_n"), "latest-payloads")
-    return (hashed.join(latest, "_digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") < F.col("_latest"), F.col("_latest")))
-            .drop("_digest", "_size", "_latest"))
+    rows = pages.select(F.struct("*").alias("row"), "page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"),
+                        F.octet_length(F.coalesce("html", F.lit(""))).alias("size"))
+    latest = staged(rows.filter(F.col("size") >= least_bytes).groupBy("digest")
+                    .agg(F.max("page_id").alias("latest"), F.count("page_id").alias("n")).filter("n > 1").drop("n"), "latest-payloads")
+    refers_to = F.when(F.col("page_id") < F.col("latest"), F.col("latest")).alias("refers_to")
+    return rows.join(latest, "digest", "left").select(*[F.col("row")[c].alias(c) for c in pages.columns if c != "refers_to"], refers_to)
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
