@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.operators import alerts, cleaning, currency, history, identity, reach, reports
+from almoner.operators import alerts, cleaning, currency, forecast, history, identity, reach, reports
 from almoner.sources.sinks import staged
 from almoner.sources.tables import RawTables
 
@@ -131,3 +133,8 @@ def donors_in_any_period(spark: SparkSession, root: str) -> DataFrame:
     days = staged(reach.daily_donors(_gifts(spark, root)), "daily-donors")
     return reach.donors_in_periods(days, reach.month_periods(days)).select(
         F.col("first_day").alias("first_month"), F.trunc("last_day", "month").alias("last_month"), "gift_count", "approx_donor_count")
+
+
+def giving_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Each project's expected giving for the twelve months from ``start`` on, with a backtest on the year before."""
+    return forecast.giving_forecast(_gifts(spark, root), start)
