@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.columns import is_valid_amount, money_partial
-from almoner.functions.sql import VALID_AMOUNT, money
+from almoner.functions.sql import VALID_AMOUNT
 from almoner.operators.identity import canonical_name
 
 
