@@ -9,6 +9,11 @@ The join is exact: no link is missed and none is guessed. Four facts keep it sma
 * Put the shingles of the others in order from rare to common: two linked sets share one among
   the first 20 %. Sets that do so, directly or through others, form a neighbourhood, and only
   inside of one are sets compared, by a token-group matrix.
+
+Two things keep hot groups out of single tasks. Shingles that very many sets have (a licence, a
+cookie notice) are known beforehand from a sample: they need no counting, so they never meet. And
+in a large neighbourhood every set is first compared with a few representatives; the sets this
+joins, near copies of one text as a rule, need no comparison with each other.
 """
 
 from __future__ import annotations
@@ -18,11 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almoner.llm.sampling import small_batches
+from almoner.llm.sampling import bounded_sample, small_batches
 from almoner.llm.shingles import set_id, shingle_sets
 from almoner.operators.graph import connected_components, shared_key_edges
 from almoner.sources.sinks import staged
@@ -32,6 +38,11 @@ LEAST_SHINGLES = 4  # the smallest set that can be linked with a different one
 SHINGLES_PER_BUCKET = 1_000_000
 SHINGLES_PER_WRITE = 2_000_000
 BLOCK_SETS = 4096
+REPRESENTATIVES = 16  # of a large neighbourhood, on average
+COMMON_SAMPLE = 20_000  # sets looked at to find common shingles
+COMMON_SETS = 20  # a shingle is common if so many of them have it
+COMMON_COUNT = np.iinfo(np.int32).max
+COMMON_MARK = 1 << 62
 
 
 @F.arrow_udf(T.StructType().add("n_shingles", "long").add("set_id", "long"))
@@ -47,17 +58,44 @@ def _least_common(sizes):
     return -(-PERCENT * sizes // 100)
 
 
-def _by_bucket(bits: int):
-    """Cut shingles into 2^bits buckets by their leading bits; each task sends every distinct set once."""
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shingles in shingle_sets(batch["text"].to_pylist()):
+            yield pa.record_batch({"shingle": pa.array(shingles.view(np.int64))})
+
+
+def common_shingles(documents: DataFrame, sets: DataFrame) -> np.ndarray:
+    """The sorted shingles that at least ``COMMON_SETS`` of about ``COMMON_SAMPLE`` sets have.
+
+    Their number is bounded by the sample, not by the documents. Results don't depend on them:
+    any fixed order from rare to common finds all links, and these come last in it.
+    """
+    sample = bounded_sample(sets, "set_id", COMMON_SAMPLE).select(F.col("first_doc").alias("doc_id"))
+    found = (documents.join(F.broadcast(sample), "doc_id").select("text").mapInArrow(_list_shingles, "shingle long")
+             .groupBy("shingle").count().filter(F.col("count") >= COMMON_SETS).select("shingle").toArrow())
+    return np.sort(np.array(found["shingle"], np.int64).view(np.uint64))
+
+
+def _by_bucket(bits: int, common: Broadcast):
+    """Cut shingles into 2^bits buckets by their leading bits; each task sends every distinct set once.
+
+    Common shingles go to as many buckets more, by their set instead, as places in the list of them.
+    """
     def write(held: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-        shingles = np.concatenate(held)
+        shingles, keys = np.concatenate(held), np.array(ids, np.int64)
         owner = np.repeat(np.arange(len(ids)), [len(s) for s in held])
-        bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
+        bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16 if bits < 16 else np.uint32)
+        low = shingles.astype(np.uint32)
+        if len(common.value):
+            place = np.minimum(np.searchsorted(common.value, shingles), len(common.value) - 1)
+            known = np.flatnonzero(common.value[place] == shingles)
+            bucket[known] = (1 << bits) + keys[owner[known]] % (1 << bits)
+            low[known] = place[known]
         order = np.argsort(bucket, kind="stable")
-        bucket, owner, low = bucket[order], owner[order], shingles[order].astype(np.uint32)
-        cuts = np.flatnonzero(np.diff(bucket, prepend=bucket[0] + 1))
+        bucket, owner, low = bucket[order], owner[order], low[order]
+        cuts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
         runs = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | np.isin(np.arange(len(owner)), cuts))
-        lengths, sets = np.diff(runs, append=len(owner)).astype(np.int32), np.array(ids, np.int64)[owner[runs]]
+        lengths, sets = np.diff(runs, append=len(owner)).astype(np.int32), keys[owner[runs]]
         at = np.searchsorted(runs, [*cuts, len(owner)])
         ends = [*cuts[1:], len(owner)]
         return pa.record_batch({
@@ -84,18 +122,22 @@ def _by_bucket(bits: int):
     return split
 
 
-def _repeated(table: pa.Table) -> pa.Table:
+def _repeated(table: pa.Table, bits: int) -> pa.Table:
     """Of one bucket: for each set its shingles that other sets have too, and how many sets have them."""
     read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     shingles, sets, lengths = read("shingles", np.uint32), read("sets", np.int64), read("lengths", np.int32)
     first = np.zeros(len(sets), bool)
     first[np.unique(sets, return_index=True)[1]] = True  # a set that several tasks sent counts once
     shingles, sets, lengths = shingles[np.repeat(first, lengths)], sets[first], lengths[first]
-    _, which, count = np.unique(shingles, return_inverse=True, return_counts=True)
-    count = count[which]
+    bucket = table["bucket"][0].as_py()
+    if bucket >> bits:  # common shingles
+        mark, count = COMMON_MARK, np.full(len(shingles), COMMON_COUNT)
+    else:
+        _, which, count = np.unique(shingles, return_inverse=True, return_counts=True)
+        mark, count = bucket << 32, count[which]
     shared = count > 1
     owner = np.repeat(np.arange(len(sets)), lengths)[shared]
-    full = shingles[shared].astype(np.uint64) | np.uint64(table["bucket"][0].as_py() << 32)
+    full = shingles[shared].astype(np.uint64) | np.uint64(mark)
     count = count[shared].astype(np.int32)
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     ends = [*cuts[1:], len(owner)] if len(cuts) else []  # no set shares a shingle of this bucket
@@ -173,34 +215,65 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"src": ids[ends[:, 0]], "dst": ids[ends[:, 1]]})
 
 
+def _compare(sets: DataFrame) -> DataFrame:
+    """Links between the sets of every two blocks that meet; each set has its ``block`` and the ``others`` it meets."""
+    return (sets.withColumn("other", F.explode("others"))
+            .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "set_id", "n_shingles", "shingles")
+            .groupBy("component", "low", "high").applyInArrow(
+                lambda key, table: _links(table.select(["set_id", "block", "n_shingles", "shingles"])),
+                "src long, dst long"))
+
+
+def _large_links(large: DataFrame, block_sets: int) -> DataFrame:
+    """Links that join the sets of neighbourhoods too large for one task.
+
+    First every set meets a few representatives. The largest class that this joins is settled: only
+    the rest of the neighbourhood is compared, with all of it, every two blocks in a task of their
+    own. So the rows sent grow with the copies where all are copies of one text. A set's block is
+    decided by its id, not its shingles: near copies share those and would all fall into one.
+    """
+    blocks = F.ceil(F.col("n") / block_sets).cast("int")
+    everyone = large.withColumn("block", 1 + F.pmod(F.hash("set_id"), blocks)).withColumn("others", F.array(F.lit(0)))
+    chosen = (large.filter(F.pmod(F.xxhash64("set_id"), F.col("n")) < REPRESENTATIVES)
+              .withColumn("block", F.lit(0)).withColumn("others", F.sequence(F.lit(1), blocks)))
+    first = staged(_compare(everyone.unionByName(chosen)), "links-to-representatives")
+    classes = connected_components(first).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+    classed = staged(large.select("component", "set_id").join(classes, "set_id", "left")
+                     .withColumn("class", F.coalesce("class", "set_id")), "classes")
+    counted = classed.groupBy("component", "class").agg(F.count(F.lit(1)).alias("n"))
+    settled = staged(counted.groupBy("component").agg(F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("n"))
+                     .select("component", F.col("top.class").alias("settled"), F.ceil(F.col("top.n") / block_sets).cast("int").alias("own"),
+                             F.ceil((F.col("n") - F.col("top.n")) / block_sets).cast("int").alias("rest")).filter("rest > 0"), "settled-classes")
+    apart = (large.join(classed.select("set_id", "class"), "set_id").join(settled, "component")
+             .withColumn("block", F.expr("if(class = settled, pmod(hash(set_id), own), own + pmod(hash(set_id), rest))"))
+             .withColumn("others", F.expr("sequence(if(class = settled, own, 0), own + rest - 1)")))
+    return first.unionAll(_compare(apart))
+
+
 def _set_links(documents: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
     """``(src, dst)`` pairs of linked sets that join all sets linked directly or through others."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     bits = max(6, math.ceil(math.log2(max(1, total / SHINGLES_PER_BUCKET))))
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, sets))
     repeated = (documents.select("text")
-                .mapInArrow(_by_bucket(bits), "bucket int, shingles binary, sets binary, lengths binary")
-                .groupBy("bucket").applyInArrow(_repeated, "set_id long, n long, shingles binary, counts binary"))
+                .mapInArrow(_by_bucket(bits, common), "bucket int, shingles binary, sets binary, lengths binary")
+                .groupBy("bucket").applyInArrow(lambda table: _repeated(table, bits),
+                                                "set_id long, n long, shingles binary, counts binary"))
     whole = (repeated.groupBy("set_id").agg(F.sum("n").alias("shared"),
                                             F.collect_list(F.struct("shingles", "counts")).alias("parts"))
              .join(sets.select("set_id", "n_shingles"), "set_id")
              .filter(F.col("shared") * 100 >= PERCENT * F.col("n_shingles")))
     candidates = staged(whole.select("set_id", "n_shingles", "parts").mapInArrow(
         _rarest, "set_id long, n_shingles long, shingles binary, rare array<long>"), "candidate-sets")
-    near = connected_components(shared_key_edges(
-        candidates.select("set_id", F.explode("rare").alias("shingle")), "set_id", "shingle"))
-    near = staged(near, "neighbourhoods")
-    blocks = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
-    # A neighbourhood above block_sets is cut into blocks, and every two of them meet in a task of their own.
-    # The set's id decides on its block, not its shingles: near copies share those and would all fall into one.
-    placed = (candidates.join(near.join(staged(blocks, "blocks"), "component").withColumnRenamed("node", "set_id"),
-                              "set_id")
-              .withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    return (placed.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                          "block", "set_id", "n_shingles", "shingles")
-            .groupBy("component", "low", "high").applyInArrow(
-                lambda key, table: _links(table.select(["set_id", "block", "n_shingles", "shingles"])),
-                "src long, dst long"))
+    near = staged(connected_components(shared_key_edges(
+        candidates.select("set_id", F.explode("rare").alias("shingle")), "set_id", "shingle")), "neighbourhoods")
+    sizes = staged(near.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "neighbourhood-sizes")
+    placed = (candidates.drop("rare").join(near.withColumnRenamed("node", "set_id"), "set_id").join(sizes, "component"))
+    links = _compare(placed.filter(F.col("n") <= block_sets).withColumn("block", F.lit(0)).withColumn("others", F.array(F.lit(0))))
+    if sizes.filter(F.col("n") > block_sets).isEmpty():
+        return links
+    return links.unionAll(_large_links(staged(placed.filter(F.col("n") > block_sets), "large-neighbourhoods"), block_sets))
 
 
 def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",

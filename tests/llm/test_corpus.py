@@ -7,6 +7,7 @@ import io
 import os
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -213,19 +214,44 @@ def test_near_duplicates_equal_brute_force(spark, small, block):
     assert got == _plain_groups([tuple(x) for x in docs.collect()])
 
 
-def test_copies_of_one_template_meet_in_small_blocks(spark, monkeypatch):
+def test_copies_of_one_template_meet_in_small_blocks(spark, monkeypatch, tmp_path):
     # Made-up template copies that differ in one number only, so that all share the same rarest shingle.
     template = " ".join(f"w{i}" for i in range(80))
-    docs = spark.createDataFrame([(i, f"{template} {i}") for i in range(400)], "doc_id long, text string")
-    compare, most = near_duplicates._links, 3 * 50
+    docs = spark.createDataFrame([(i, f"{template} {i}") for i in range(1200)], "doc_id long, text string")
+    compare, seen = near_duplicates._links, str(tmp_path)
 
-    def bounded(table):
-        assert table.num_rows <= most, f"{table.num_rows} sets in one task"
+    def counted(table):
+        with open(f"{seen}/{uuid.uuid4()}", "w") as out:
+            out.write(str(table.num_rows))
         return compare(table)
 
-    monkeypatch.setattr(near_duplicates, "_links", bounded)
+    monkeypatch.setattr(near_duplicates, "_links", counted)
     got = near_duplicates.group_near_duplicates(docs, block_sets=50).collect()
-    assert len(got) == 400 and {r.component_id for r in got} == {0}
+    assert len(got) == 1200 and {r.component_id for r in got} == {0}
+    rows = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert max(rows) <= 3 * 50 and sum(rows) <= 3 * 1200  # every set is sent once, with some representatives
+
+
+def test_common_passages_do_not_meet_in_one_task(spark, monkeypatch, tmp_path):
+    # Made-up texts: one passage stands in all of them, and every tenth text is a near copy of the one before.
+    passage, r = " ".join(f"licence{i}" for i in range(60)), random.Random(8)
+    texts = []
+    for i in range(1500):
+        words = texts[-1].split()[60:-1] if i % 10 == 9 else [f"w{r.randrange(10**9)}" for _ in range(30)]
+        texts.append(f"{passage} {' '.join(words)} {i}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    count, seen = near_duplicates._repeated, str(tmp_path)
+
+    def counted(table, bits):
+        with open(f"{seen}/{uuid.uuid4()}", "w") as out:
+            out.write(str(sum(map(len, table["shingles"].to_pylist())) // 4))
+        return count(table, bits)
+
+    monkeypatch.setattr(near_duplicates, "_repeated", counted)
+    got = {x.doc_id: x.component_id for x in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == {i: i - 1 if i % 10 == 9 else i for i in range(1500)}
+    rows = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert max(rows) < 0.05 * sum(rows)
 
 
 def test_unlike_documents_stand_alone(spark):
