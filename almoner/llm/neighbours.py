@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from almoner.llm.warc import open_store
+from almoner.session import new_run_dir
 from almoner.sources.sinks import staged
 
 TREES = 24
 HASH_BITS = 24
 SHARD_ROWS = 10_000
-QUERY_ROWS = 20_000
+QUERY_ROWS = 500  # searched at a time
 LEAST_CANDIDATES = 1000
 
 
@@ -89,44 +92,48 @@ def nearest(vectors: DataFrame, is_query: str, key: str = "vec_id", vector: str
     ``is_query`` is a condition on ``id``. Rows are cut into shards by their key; a shard builds
     its forest and answers every query from at least ``share`` of its rows, nearest first by
     Euclidean distance in double precision, ties to the smaller id. The answers of the shards are
-    then merged. Queries go to the shards in blocks of bounded size. NULL, zero and non-finite
-    vectors take no part, and only vectors of equal length are compared.
+    then merged. Queries are written once and every shard reads them a few at a time. NULL, zero
+    and non-finite vectors take no part, and only vectors of equal length are compared.
 
     ``share`` buys recall: vectors without any clusters need about half of the rows to be looked
     at for nine of ten neighbours, clustered ones far fewer.
     """
     rows = staged(usable(vectors, key, vector), "vectors")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
-    queries = rows.filter(is_query)
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    found = None
-    for b in range(blocks):
-        block = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).toArrow()
-        held = rows.sparkSession.sparkContext.broadcast(
-            (np.array(block["id"]), [np.array(v) for v in block["vector"].to_pylist()]))
-        part = rows.repartition(shards, "id").mapInArrow(_searcher(held, k, share), "query_id long, vec_id long, score double")
-        found = part if found is None else found.unionAll(part)
+    queries = f"{new_run_dir(rows.sparkSession, 'vector-queries')}/rows"
+    rows.filter(is_query).write.parquet(queries)
+    found = rows.repartition(shards, "id").mapInArrow(_searcher(queries, k, share), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _searcher(held, k: int, share: float):
+def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The ids of a batch and its vectors, which may differ in length."""
+    offsets = np.array(batch["vector"].offsets)
+    return np.array(batch["id"]), np.split(np.array(batch["vector"].flatten()), offsets[1:-1] - offsets[0]) if len(batch) else []
+
+
+def _searcher(queries: str, k: int, share: float):
+    """Answers all stored queries from the rows of one shard, whose forest is built once."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = [], []
-        for batch in batches:
-            ids += batch["id"].to_pylist()
-            vectors += np.split(np.array(batch["vector"].flatten()), np.array(batch["vector"].offsets)[1:-1]
-                                - batch["vector"].offsets[0].as_py()) if len(batch) else []
-        query_ids, queries = held.value
-        for own in _by_length(vectors):
-            asked = np.array([i for i, q in enumerate(queries) if len(q) == len(vectors[own[0]])], np.int64)
-            forest = PrefixForest(np.array(ids)[own], np.stack([vectors[i] for i in own])) if len(asked) else None
-            for at in range(0, len(asked), 500):
-                part = asked[at:at + 500]
-                answers = list(forest.search(np.stack([queries[i] for i in part]), query_ids[part], k,
-                                             max(LEAST_CANDIDATES, int(share * len(own)))))
-                yield pa.record_batch({"query_id": np.repeat(query_ids[part], [len(a) for a, _ in answers]),
+        parts = [_read(batch) for batch in batches]
+        vectors = [v for _, part in parts for v in part]
+        if not vectors:
+            return
+        ids = np.concatenate([i for i, _ in parts])
+        forests = {len(vectors[own[0]]): PrefixForest(ids[own], np.stack([vectors[i] for i in own])) for own in _by_length(vectors)}
+        store, path = open_store(queries)
+        stored = dataset.dataset(path, filesystem=store, format="parquet")
+        for batch in stored.to_batches(batch_size=QUERY_ROWS, batch_readahead=1, fragment_readahead=1):
+            query_ids, asked = _read(batch)
+            for own in _by_length(asked):
+                forest = forests.get(len(asked[own[0]]))
+                if forest is None:
+                    continue
+                answers = list(forest.search(np.stack([asked[i] for i in own]), query_ids[own], k,
+                                             max(LEAST_CANDIDATES, int(share * len(forest.ids)))))
+                yield pa.record_batch({"query_id": np.repeat(query_ids[own], [len(a) for a, _ in answers]),
                                        "vec_id": np.concatenate([a for a, _ in answers]),
                                        "score": np.concatenate([d for _, d in answers])})
     return search

@@ -96,7 +96,7 @@ class RecordReader:
         return not self._text
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The store behind a path of the shared folder: local or mounted, or any that Arrow can open."""
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
@@ -129,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     small_batches(pages.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = _open(folder)
+        store, top = open_store(folder)
         store.create_dir(top, recursive=True)
         name = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.warc.gz"
         records = 0
@@ -181,7 +181,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("digest_ok", pa.bool_()), ("payload", pa.binary())])
-        store, top = _open(folder)
+        store, top = open_store(folder)
         for batch in batches:
             for name in batch["file"].to_pylist():
                 rows, held = [], 0

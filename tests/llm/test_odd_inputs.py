@@ -54,7 +54,7 @@ def test_stores_of_hadoop_are_found_under_their_other_name(monkeypatch):
     opened = []
     monkeypatch.setattr(warc.fs, "FileSystem", type("Stores", (), {"from_uri": staticmethod(opened.append)}))
     for path in ("s3a://bucket/a", "s3n://bucket/a", "s3://bucket/s3a://", "file:///a", "/a"):
-        warc._open(path)
+        warc.open_store(path)
     assert opened == ["s3://bucket/a", "s3://bucket/a", "s3://bucket/s3a://", "/a", "/a"]
 
 
