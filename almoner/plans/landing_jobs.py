@@ -1,7 +1,7 @@
 """The landing job: offered inbox files -> fingerprinted, classified, backed up, landed and logged.
 
 Bronze, backups and the landing log live under one landing root:
-``bronze/inbox=<i>/target=<t>/`` (appended, never rewritten), ``backups/`` (outside bronze)
+``bronze/inbox=<i>/target=<t>/`` (appended, never rewritten), ``backups/backup_stamp=<s>/`` (outside bronze)
 and ``landing_log/`` (the manifest later runs classify against).
 """
 
@@ -75,12 +75,9 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
                .groupBy("inbox", "target", "backup_stamp").agg(F.max("_before").alias("_before")))
     earlier = rows
     if prior_bronze is not None:
-        earlier = earlier.unionByName(prior_bronze.withColumn("_order", F.lit(None)))
-    copies = (earlier.join(changed, ["inbox", "target"])
-              .filter(F.col("_order").isNull() | (F.col("_order") < F.col("_before")))
-              .select("file_id", "line_no", "header", "fields", F.col("_order").alias("position"), "inbox", "target",
-                      "backup_stamp"))
-    parquet_append(copies, f"{root}/backups", ["inbox", "target", "backup_stamp"])
+        held = prior_bronze.join(changed.select("inbox", "target").distinct(), ["inbox", "target"], "left_semi")
+        earlier = earlier.unionByName(held.withColumn("_order", F.lit(None)))
+    parquet_append(_copies(earlier, changed), f"{root}/backups", ["backup_stamp"], rebalance=False)
     parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
     log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count", "change"), "file_id")
     parquet_append(log, f"{root}/landing_log")
@@ -88,6 +85,21 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
     return LandingResult(classified, logged, plan, landing.landing_summary(classified))
 
 
+def _copies(lines: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each line once for every backup of its target that it belongs in.
+
+    The lines of an inbox meet its backups in one task (a very large inbox is split), and are multiplied
+    only there. So a backup folder gets one file, and the many copies are never shuffled.
+    """
+    backups = (changed.groupBy("inbox", "target").agg(F.collect_list(F.struct("backup_stamp", "_before")).alias("_backups"))
+               .groupBy("inbox").agg(F.map_from_entries(F.collect_list(F.struct("target", "_backups"))).alias("_by_target")))
+    return (lines.join(backups.hint("merge"), "inbox")
+            .select(*lines.columns, F.explode(F.try_element_at("_by_target", F.col("target"))).alias("_backup"))
+            .filter(F.col("_order").isNull() | (F.col("_order") < F.col("_backup._before")))
+            .select("file_id", "line_no", "header", "fields", F.col("_order").alias("position"), "inbox", "target",
+                    "_backup.backup_stamp"))
+
+
 def _inbox(spark: SparkSession, root: str) -> DataFrame:
     return RawTables(spark, root).inbox_files
 

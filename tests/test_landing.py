@@ -150,3 +150,22 @@ def test_inbox_names_stay_text(spark, tmp_path):
     root = str(tmp_path / "landing")
     run_landing(spark, spark.createDataFrame([row], INBOX_FILES.schema), root)
     assert [r.inbox for r in read_bronze(spark, root).collect()] == ["007"]
+
+
+def test_a_backup_folder_holds_one_file_for_all_targets(spark, tmp_path):
+    # Made-up deliveries: two inboxes each send three tables in three runs, every time with another line.
+    files = []
+    for inbox in ("north", "south"):
+        for run in (1, 2, 3):
+            for target in ("donations", "projects", "volunteers"):
+                sent = dt.datetime(2024, run, 1 if inbox == "north" else 2)
+                files.append((len(files), inbox, run, f"{target}.csv", sent, f"id,note\n{inbox}{run},\"a, b\"\n"))
+    root = tmp_path / "landing"
+    run_landing(spark, spark.createDataFrame(files, INBOX_FILES.schema), str(root))
+    folders = {p.name: len(list(p.glob("*.parquet"))) for p in (root / "backups").iterdir() if p.is_dir()}
+    assert folders == {f"backup_stamp=2024{run:02}{day:02}000000": 1 for run in (2, 3) for day in (1, 2)}
+    copies = scan_parquet(spark, f"{root}/backups").withColumn("stamp", F.col("backup_stamp").cast("string").substr(5, 4))
+    held = {(r.inbox, r.target, r.stamp): sorted(r.ids) for r in copies.groupBy("inbox", "target", "stamp").agg(
+        F.collect_list(F.col("fields")[0]).alias("ids")).collect()}
+    assert held == {(inbox, target, f"{run:02}{day:02}"): [f"{inbox}{n}" for n in range(1, run)] for run in (2, 3)
+                    for inbox, day in (("north", 1), ("south", 2)) for target in ("donations", "projects", "volunteers")}
