@@ -23,7 +23,7 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("inbox", T.StringType()), T.StructField("target", T.StringType())])
 
 # Outer white space removed before fingerprinting: space, tab, LF, CR, vertical tab, form feed.
-_OUTER_WS = r"[ \t\n\r\x0B\f]"
+_OUTER_WS = " \t\n\r\x0B\f"
 # A comma outside double quotes (an even number of quotes follows it on the line).
 _FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -45,8 +45,7 @@ FROM inbox_files WHERE file_name NOT LIKE '%/%' AND suffix(file_name, '.csv')
 def normalised_text(content: str | Column = "content") -> Column:
     """CRLF -> LF, then outer white space of the whole text removed; inner text and a BOM are kept."""
     c = F.col(content) if isinstance(content, str) else content
-    lf = F.regexp_replace(c, "\r\n", "\n")
-    return F.regexp_replace(lf, rf"\A{_OUTER_WS}+|{_OUTER_WS}+\z", "")
+    return F.btrim(F.replace(c, F.lit("\r\n"), F.lit("\n")), F.lit(_OUTER_WS))
 
 
 def fingerprint_files(discovered: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ FROM inbox_files WHERE file_name NOT LIKE '%/%' AND suffix(file_name, '.csv')
 
 def _fields(line: Column) -> Column:
     """CSV fields of one line: split on commas outside quotes, unquote, empty -> NULL."""
-    raw = F.split(line, _FIELD_SEP, -1)
+    raw = F.when(F.contains(line, F.lit('"')), F.split(line, _FIELD_SEP, -1)).otherwise(F.split(line, ",", -1))
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -117,15 +116,19 @@ def _fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def _filled_lines(content: str) -> Column:
+    """The lines of a text that are not blank, without its byte-order mark."""
+    text = F.replace(F.regexp_replace(content, "^\ufeff", ""), F.lit("\r\n"), F.lit("\n"))
+    return F.filter(F.split(text, "\n", -1), lambda ln: F.trim(ln) != "")
+
+
 def parse_csv_lines(files: DataFrame) -> DataFrame:
     """One row per data line of each file: header fields, line_no (1 = first data line) and fields.
 
     A leading byte-order mark is ignored, lines end in CRLF or LF, blank lines are skipped and
     the first remaining line is the header. Files without a data line give no rows.
     """
-    text = F.regexp_replace("content", "^\ufeff", "")
-    lines = F.filter(F.split(text, "\r?\n", -1), lambda ln: F.trim(ln) != "")
-    parsed = (files.withColumn("_lines", lines)
+    parsed = (files.withColumn("_lines", _filled_lines("content"))
               .withColumn("header", _fields(F.get(F.col("_lines"), 0)))
               .select(*[c for c in files.columns if c != "content"], "header",
                       F.posexplode(F.slice("_lines", F.lit(2), F.greatest(F.size("_lines"), F.lit(1)))).alias("_pos", "_line")))
@@ -148,9 +151,7 @@ def line_fields(lines: DataFrame) -> DataFrame:
 
 def data_line_counts(files: DataFrame) -> DataFrame:
     """Data lines per file (0 for a file with only a header, or none)."""
-    text = F.regexp_replace("content", "^\ufeff", "")
-    lines = F.filter(F.split(text, "\r?\n", -1), lambda ln: F.trim(ln) != "")
-    return files.withColumn("line_count", F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint")).drop("content")
+    return files.withColumn("line_count", F.greatest(F.size(_filled_lines("content")) - 1, F.lit(0)).cast("bigint")).drop("content")
 
 
 def run_clocks(inbox_files: DataFrame) -> DataFrame:
