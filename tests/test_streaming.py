@@ -123,3 +123,13 @@ def test_landed_gifts_join_the_raw_ones(spark, small, tmp_path):
         totals = {r.project_id: r.total_donations for r in gifts.groupBy("project_id").agg(
             F.sum("amount").alias("total_donations")).collect()}
         assert totals["new-project"] == 12.5
+
+
+def test_a_landed_stream_lists_its_own_table_only(spark, tmp_path):
+    root = str(tmp_path)
+    run_landing(spark, _inbox(spark), f"{root}/landing")
+    ingest.ingest_landed(spark, f"{root}/landing", root, now=NOW)
+    for table in ("donations", "beneficiaries"):
+        seen = [line for log in (tmp_path / "checkpoints" / table / "sources" / "0").glob("[0-9]*")
+                for line in log.read_text().splitlines() if "path" in line]
+        assert seen and all(f"target={table}/" in line for line in seen)
