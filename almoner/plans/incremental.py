@@ -79,15 +79,22 @@ def quarters_of_arrival(tables: dict[str, DataFrame]) -> list[dt.date]:
     return sorted({r.quarter for r in found.collect()})
 
 
+def deal_by_quarter(table: DataFrame, path: str) -> DataFrame:
+    """The table's rows in one folder per UTC calendar quarter of arrival, read once to be dealt out."""
+    dealt = table.withColumn("quarter", F.trunc("file_landed_at", "quarter").cast("string"))
+    parquet_append(dealt, path, ["quarter"])
+    return scan_parquet(table.sparkSession, path, dealt.schema)
+
+
 def incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     """Apply the arrivals of each quarter in turn, and report the marts after every quarter."""
     raw = RawTables(spark, root)
     arriving = {name: getattr(raw, name) for name in TOTALS}
-    gold = IncrementalGold(spark, new_run_dir(spark, "incremental-gold"))
+    run = new_run_dir(spark, "incremental-gold")
+    gold = IncrementalGold(spark, run)
+    dealt = {name: deal_by_quarter(t, f"{run}/arrivals/{name}") for name, t in arriving.items()}
     for start in quarters_of_arrival(arriving):
-        end = dt.date(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
-        landed = F.col("file_landed_at")
-        batch = {name: t.filter((landed >= F.lit(start).cast("timestamp")) & (landed < F.lit(end).cast("timestamp"))) for name, t in arriving.items()}
+        batch = {name: t.filter(F.col("quarter") == start.isoformat()).drop("quarter") for name, t in dealt.items()}
         gold.apply(start.isoformat(), batch, raw.projects, raw.campaigns, raw.volunteers)
     report = gold.report()
     if report is None:

@@ -10,7 +10,7 @@ from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from pyspark.sql import functions as F
 
 from almoner.operators import marts
-from almoner.plans.incremental import MART_TOTALS, TOTALS, IncrementalGold, incremental_gold
+from almoner.plans.incremental import MART_TOTALS, TOTALS, IncrementalGold, deal_by_quarter, incremental_gold
 from almoner.sources.tables import RawTables, scan_parquet
 
 MARTS = ("donations_per_project", "donations_by_region", "campaign_performance", "donor_activity", "donation_trends",
@@ -57,3 +57,15 @@ def test_marts_equal_a_full_rebuild_and_batches_count_once(spark, small, tmp_pat
     assert gold.report().count() == report == 16
     for name in MARTS:
         assert_same_rows(rows_of_spark(scan_parquet(spark, f"{tmp_path}/marts/{name}")), rows_of_sql(duck(small), mart_sql(name)))
+
+
+def test_arrivals_are_dealt_out_by_quarter(spark, tmp_path):
+    # Made-up rows on both sides of the turn of a quarter and of a year.
+    times = ["2023-12-31 23:59:59", "2024-01-01 00:00:00", "2024-03-31 23:59:59", "2024-04-01 00:00:00", "2024-04-01 00:00:00"]
+    table = spark.createDataFrame([(i % 4, t) for i, t in enumerate(times)], "id int, at string").select(
+        "id", F.to_timestamp("at").alias("file_landed_at"))
+    dealt = deal_by_quarter(table, f"{tmp_path}/arrivals")
+    assert {p.name for p in (tmp_path / "arrivals").iterdir() if p.is_dir()} == {
+        "quarter=2023-10-01", "quarter=2024-01-01", "quarter=2024-04-01"}
+    assert sorted(dealt.drop("quarter").collect()) == sorted(table.collect())
+    assert sorted(r.id for r in dealt.filter("quarter = '2024-01-01'").collect()) == [1, 2]
