@@ -11,14 +11,13 @@ from dataclasses import dataclass, field
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.sampling import small_batches
 from almoner.session import new_run_dir
-from almoner.sources.sinks import staged
+from almoner.sources.sinks import open_store, staged
 
 LEAST_REVISIT_BYTES = 1000
 READ_BYTES = 1 << 18
@@ -96,15 +95,6 @@ class RecordReader:
         return not self._text
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The store behind a path of the shared folder: local or mounted, or any that Arrow can open."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    for scheme in ("s3a://", "s3n://"):  # Hadoop's names for a store that Arrow calls s3
-        path = path.replace(scheme, "s3://", 1) if path.startswith(scheme) else path
-    return fs.FileSystem.from_uri(path)
-
-
 def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
     """Add ``refers_to``: for a payload that a larger ``page_id`` has too, that page; else NULL.
 

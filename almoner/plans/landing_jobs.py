@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators import landing
 from almoner.session import new_run_dir
-from almoner.sources.sinks import parquet_append
+from almoner.sources.sinks import append_folders, parquet_append
 from almoner.sources.tables import RawTables, path_exists, read_if_exists, scan_parquet
 
 LOG_COLUMNS = ("file_id", "inbox", "run_no", "target", "md5", "logged_at")
@@ -77,7 +77,7 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
     if prior_bronze is not None:
         held = prior_bronze.join(changed.select("inbox", "target").distinct(), ["inbox", "target"], "left_semi")
         earlier = earlier.unionByName(held.withColumn("_order", F.lit(None)))
-    parquet_append(_copies(earlier, changed), f"{root}/backups", ["backup_stamp"], rebalance=False)
+    append_folders(_copies(earlier, changed), f"{root}/backups", ["backup_stamp"])
     parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
     log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count", "change"), "file_id")
     parquet_append(log, f"{root}/landing_log")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators import landing
 from almoner.plans.landing_jobs import read_bronze, run_landing
+from almoner.sources.sinks import append_folders
 from almoner.sources.tables import read_raw, scan_parquet
 from almoner.tables import INBOX_FILES
 
@@ -169,3 +170,29 @@ def test_a_backup_folder_holds_one_file_for_all_targets(spark, tmp_path):
         F.collect_list(F.col("fields")[0]).alias("ids")).collect()}
     assert held == {(inbox, target, f"{run:02}{day:02}"): [f"{inbox}{n}" for n in range(1, run)] for run in (2, 3)
                     for inbox, day in (("north", 1), ("south", 2)) for target in ("donations", "projects", "volunteers")}
+
+
+def test_a_small_folder_costs_one_file_and_any_name_reads_back(spark, tmp_path):
+    # Made-up names with characters that a folder name cannot hold as they are.
+    names = [("a/b", "x=1"), ("50%41", "caf\u00e9"), ("[q]*?", "a b"), ("007", "\\\"'#:{^"), ("north", None)]
+    rows = spark.createDataFrame([(i, [str(i), None], *n) for i, n in enumerate(names)],
+                                 "id long, fields array<string>, inbox string, target string")
+    for times in (1, 2):
+        append_folders(rows.coalesce(1), str(tmp_path / "rows"), ["inbox", "target"])
+        back = scan_parquet(spark, str(tmp_path / "rows"), rows.schema)
+        assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect() * times))
+        folders = [p for p in (tmp_path / "rows").glob("*/*")]
+        assert [len(list(p.iterdir())) for p in folders] == [times] * len(names)
+
+
+def test_landing_without_files_leaves_an_empty_table(spark, tmp_path):
+    run_landing(spark, spark.createDataFrame([], INBOX_FILES.schema), str(tmp_path))
+    assert read_bronze(spark, str(tmp_path)).count() == 0
+
+
+def test_a_backup_folder_costs_one_file(spark, tmp_path):
+    # Made-up deliveries: an inbox sends a table twice.
+    files = [(n, "north", n, "donations.csv", dt.datetime(2024, n, 1), f"donation_id\nd{n}\n") for n in (1, 2)]
+    run_landing(spark, spark.createDataFrame(files, INBOX_FILES.schema), str(tmp_path))
+    stored = [p for p in (tmp_path / "backups").rglob("*") if p.is_file()]
+    assert [p.parent.name for p in stored] == ["backup_stamp=20240201000000"]
