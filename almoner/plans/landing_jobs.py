@@ -78,7 +78,7 @@ def run_landing(spark: SparkSession, inbox_files: DataFrame, root: str) -> Landi
         held = prior_bronze.join(changed.select("inbox", "target").distinct(), ["inbox", "target"], "left_semi")
         earlier = earlier.unionByName(held.withColumn("_order", F.lit(None)))
     append_folders(_copies(earlier, changed), f"{root}/backups", ["backup_stamp"])
-    parquet_append(rows.drop("_order"), f"{root}/bronze", ["inbox", "target"])
+    append_folders(rows.drop("_order").hint("rebalance", "inbox", "target"), f"{root}/bronze", ["inbox", "target"])
     log = landing.landing_log(fresh, clocks).join(fresh.select("file_id", "line_count", "change"), "file_id")
     parquet_append(log, f"{root}/landing_log")
     logged = scan_parquet(spark, f"{root}/landing_log")
