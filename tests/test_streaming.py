@@ -133,3 +133,17 @@ def test_a_landed_stream_lists_its_own_table_only(spark, tmp_path):
         seen = [line for log in (tmp_path / "checkpoints" / table / "sources" / "0").glob("[0-9]*")
                 for line in log.read_text().splitlines() if "path" in line]
         assert seen and all(f"target={table}/" in line for line in seen)
+
+
+def test_listing_many_inboxes_takes_few_tasks(spark, tmp_path):
+    # Made-up deliveries of one gift each from 60 inboxes.
+    files = [(i, f"inbox{i}", 1, "donations.csv", dt.datetime(2024, 3, 1), f"donation_id,amount\ng{i},1\n") for i in range(60)]
+    run_landing(spark, spark.createDataFrame(files, INBOX_FILES.schema), str(tmp_path / "landing"))
+    gifts = ingest.landed_stream(spark, str(tmp_path / "landing"), "donations")
+    query = ingest.stream_append(gifts, str(tmp_path / "gifts"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "gifts")).count() == 60
+    jobs = spark.sparkContext.statusTracker()
+    tasks = [jobs.getStageInfo(stage).numTasks for job in jobs.getJobIdsForGroup(str(query.runId))
+             for stage in jobs.getJobInfo(job).stageIds]
+    assert tasks and max(tasks) < 60
