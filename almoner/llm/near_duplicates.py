@@ -14,6 +14,9 @@ Two things keep hot groups out of single tasks. Shingles that very many sets hav
 cookie notice) are known beforehand from a sample: they need no counting, so they never meet. And
 in a large neighbourhood every set is first compared with a few representatives; the sets this
 joins, near copies of one text as a rule, need no comparison with each other.
+
+Counts of shingles go back to their sets in packed rows, one for each bucket of shingles and share
+of the sets, so texts that have much in common don't give a row for every set and bucket.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from almoner.sources.sinks import staged
 PERCENT = 80
 LEAST_SHINGLES = 4  # the smallest set that can be linked with a different one
 SHINGLES_PER_BUCKET = 1_000_000
+SHINGLES_PER_CUT = 200_000
 SHINGLES_PER_WRITE = 2_000_000
 BLOCK_SETS = 4096
 REPRESENTATIVES = 16  # of a large neighbourhood, on average
@@ -76,88 +80,124 @@ def common_shingles(documents: DataFrame, sets: DataFrame) -> np.ndarray:
     return np.sort(np.array(found["shingle"], np.int64).view(np.uint64))
 
 
+def _packed(group: np.ndarray, owner: np.ndarray, keys: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
+    """One row for each group of shingles: the sets they belong to, how many each has there, and the values of all.
+
+    ``owner`` is the place of a shingle's set in ``keys`` and never falls from one shingle to the next.
+    """
+    order = np.argsort(group, kind="stable")
+    group, owner = group[order], owner[order]
+    cuts = np.flatnonzero(np.concatenate([np.ones(min(1, len(group)), bool), group[1:] != group[:-1]]))
+    first = np.concatenate([np.ones(min(1, len(owner)), bool), owner[1:] != owner[:-1]])
+    first[cuts] = True
+    runs = np.flatnonzero(first)
+    rows = lambda of, ends: pa.array([of[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+    ends, at = np.append(cuts, len(owner)), np.append(np.searchsorted(runs, cuts), len(runs))
+    return {"group": pa.array(group[cuts].astype(np.int32)), "sets": rows(keys[owner[runs]], at),
+            "lengths": rows(np.diff(runs, append=len(owner)).astype(np.int32), at),
+            **{name: rows(of[order], ends) for name, of in values.items()}}
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
 def _by_bucket(bits: int, common: Broadcast):
     """Cut shingles into 2^bits buckets by their leading bits; each task sends every distinct set once.
 
     Common shingles go to as many buckets more, by their set instead, as places in the list of them.
     """
-    def write(held: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-        shingles, keys = np.concatenate(held), np.array(ids, np.int64)
-        owner = np.repeat(np.arange(len(ids)), [len(s) for s in held])
+    def cut(held: list[np.ndarray], ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        shingles = np.concatenate(held)
         bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint16 if bits < 16 else np.uint32)
         low = shingles.astype(np.uint32)
         if len(common.value):
             place = np.minimum(np.searchsorted(common.value, shingles), len(common.value) - 1)
             known = np.flatnonzero(common.value[place] == shingles)
-            bucket[known] = (1 << bits) + keys[owner[known]] % (1 << bits)
+            owner = np.repeat(np.array(ids, np.int64), [len(s) for s in held])[known]
+            bucket[known] = (1 << bits) + owner % (1 << bits)
             low[known] = place[known]
-        order = np.argsort(bucket, kind="stable")
-        bucket, owner, low = bucket[order], owner[order], low[order]
-        cuts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
-        runs = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | np.isin(np.arange(len(owner)), cuts))
-        lengths, sets = np.diff(runs, append=len(owner)).astype(np.int32), keys[owner[runs]]
-        at = np.searchsorted(runs, [*cuts, len(owner)])
-        ends = [*cuts[1:], len(owner)]
-        return pa.record_batch({
-            "bucket": pa.array(bucket[cuts].astype(np.int32)),
-            "shingles": pa.array([low[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-            "sets": pa.array([sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
-            "lengths": pa.array([lengths[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())})
+        return bucket, low
+
+    def write(parts: list[tuple[np.ndarray, np.ndarray]], ids: list[int], lengths: list[int]) -> pa.RecordBatch:
+        bucket, low = (np.concatenate(x) for x in zip(*parts, strict=True))
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+        rows = _packed(bucket, owner, np.array(ids, np.int64), shingles=low)
+        return pa.record_batch({"bucket": rows["group"], **{c: rows[c] for c in ("shingles", "sets", "lengths")}})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, held, ids, size = set(), [], [], 0
+        seen, held, parts, ids, lengths, size, total = set(), [], [], [], [], 0, 0
         for batch in batches:
             for shingles in shingle_sets(batch["text"].to_pylist()):
                 if len(shingles) >= LEAST_SHINGLES and (key := set_id(shingles)) not in seen:
                     seen.add(key)
                     held.append(shingles)
                     ids.append(key)
+                    lengths.append(len(shingles))
                     size += len(shingles)
-                if size >= SHINGLES_PER_WRITE:
-                    yield write(held, ids)
-                    held, ids, size = [], [], 0
+                if size >= SHINGLES_PER_CUT:
+                    parts.append(cut(held, ids[-len(held):]))
+                    held, size, total = [], 0, total + size
+                if total >= SHINGLES_PER_WRITE:
+                    yield write(parts, ids, lengths)
+                    parts, ids, lengths, total = [], [], [], 0
         if held:
-            yield write(held, ids)
+            parts.append(cut(held, ids[-len(held):]))
+        if parts:
+            yield write(parts, ids, lengths)
 
     return split
 
 
+def _shares(bits: int) -> int:
+    """Into how many shares the sets are dealt by their id, to bring together what the buckets found."""
+    return 1 << bits - 2
+
+
 def _repeated(table: pa.Table, bits: int) -> pa.Table:
-    """Of one bucket: for each set its shingles that other sets have too, and how many sets have them."""
-    read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    shingles, sets, lengths = read("shingles", np.uint32), read("sets", np.int64), read("lengths", np.int32)
+    """Of one bucket: the shingles that several sets have, and how many have them; one row for each share of the sets."""
+    shingles, sets, lengths = (_unpacked(table, *x) for x in (("shingles", np.uint32), ("sets", np.int64), ("lengths", np.int32)))
     first = np.zeros(len(sets), bool)
     first[np.unique(sets, return_index=True)[1]] = True  # a set that several tasks sent counts once
     shingles, sets, lengths = shingles[np.repeat(first, lengths)], sets[first], lengths[first]
     bucket = table["bucket"][0].as_py()
     if bucket >> bits:  # common shingles
-        mark, count = COMMON_MARK, np.full(len(shingles), COMMON_COUNT)
+        count = np.full(len(shingles), COMMON_COUNT, np.int32)
     else:
         _, which, count = np.unique(shingles, return_inverse=True, return_counts=True)
-        mark, count = bucket << 32, count[which]
+        count = count.astype(np.int32)[which]
     shared = count > 1
-    owner = np.repeat(np.arange(len(sets)), lengths)[shared]
-    full = shingles[shared].astype(np.uint64) | np.uint64(mark)
-    count = count[shared].astype(np.int32)
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    ends = [*cuts[1:], len(owner)] if len(cuts) else []  # no set shares a shingle of this bucket
-    return pa.table({"set_id": pa.array(sets[owner[cuts]]), "n": pa.array(np.diff(cuts, append=len(owner))),
-                     "shingles": pa.array([full[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary()),
-                     "counts": pa.array([count[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)], pa.binary())})
-
-
-def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles, among the first 20 % from rare to common, that other sets have too."""
-    for batch in batches:
-        shared, rare = [], []
-        for size, parts in zip(batch["n_shingles"].to_pylist(), batch["parts"].to_pylist(), strict=True):
-            shingles = np.frombuffer(b"".join(p["shingles"] for p in parts), np.int64)
-            counts = np.frombuffer(b"".join(p["counts"] for p in parts), np.int32)
-            take = size - _least_common(size) + 1 - (size - len(shingles))
-            rare.append(shingles[np.lexsort((shingles, counts))[:take]].tolist())
-            shared.append(np.sort(shingles).tobytes())
-        yield pa.record_batch({"set_id": batch["set_id"], "n_shingles": batch["n_shingles"],
-                               "shingles": pa.array(shared, pa.binary()), "rare": pa.array(rare, pa.list_(pa.int64()))})
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), lengths)[shared]
+    rows = _packed((sets % _shares(bits)).astype(np.int32)[owner], owner, sets, shingles=shingles[shared], counts=count[shared])
+    return pa.table({"share": rows.pop("group"), "bucket": pa.array([bucket] * len(rows["sets"]), pa.int32()), **rows})
+
+
+def _candidates(sizes: pa.Table, found: pa.Table, bits: int) -> pa.Table:
+    """Of one share of the sets: those with enough repeated shingles to have a link.
+
+    ``shingles`` are the repeated ones, ``rare`` those of them among the set's first 20 % from rare to common.
+    """
+    ids, lengths = _unpacked(found, "sets", np.int64), _unpacked(found, "lengths", np.int32)
+    known, size = np.array(sizes["set_id"], np.int64), np.array(sizes["n_shingles"], np.int64)
+    order = np.argsort(known)
+    known, size = known[order], size[order]
+    which = np.searchsorted(known, ids)
+    shared = np.bincount(which, lengths, len(known)).astype(np.int64)
+    kept = (shared > 0) & (shared * 100 >= PERCENT * size)
+    take = np.repeat(kept[which], lengths)
+    owner = np.repeat((np.cumsum(kept) - 1)[which].astype(np.int32), lengths)[take]
+    known, size, shared = known[kept], size[kept], shared[kept]
+    marks = np.array([COMMON_MARK if b >> bits else b << 32 for b in found["bucket"].to_pylist()], np.int64)
+    shingles = np.repeat(marks, [len(x) // 4 for x in found["shingles"].to_pylist()])[take]
+    shingles |= _unpacked(found, "shingles", np.uint32)[take]
+    ends = np.concatenate([[0], np.cumsum(shared)])
+    by_count = np.lexsort((shingles, _unpacked(found, "counts", np.int32)[take], owner))
+    least = shared - _least_common(size) + 1
+    rare = shingles[by_count][np.arange(len(owner)) - np.repeat(ends[:-1], shared) < np.repeat(least, shared)]
+    shingles = shingles[np.lexsort((shingles, owner))]
+    return pa.table({"set_id": pa.array(known), "n_shingles": pa.array(size),
+                     "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                     "rare": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(least)]).astype(np.int32), pa.array(rare))})
 
 
 def linked_sets(sizes: np.ndarray, shingles: list[np.ndarray], side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -258,14 +298,12 @@ def _set_links(documents: DataFrame, sets: DataFrame, block_sets: int) -> DataFr
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, sets))
     repeated = (documents.select("text")
                 .mapInArrow(_by_bucket(bits, common), "bucket int, shingles binary, sets binary, lengths binary")
-                .groupBy("bucket").applyInArrow(lambda table: _repeated(table, bits),
-                                                "set_id long, n long, shingles binary, counts binary"))
-    whole = (repeated.groupBy("set_id").agg(F.sum("n").alias("shared"),
-                                            F.collect_list(F.struct("shingles", "counts")).alias("parts"))
-             .join(sets.select("set_id", "n_shingles"), "set_id")
-             .filter(F.col("shared") * 100 >= PERCENT * F.col("n_shingles")))
-    candidates = staged(whole.select("set_id", "n_shingles", "parts").mapInArrow(
-        _rarest, "set_id long, n_shingles long, shingles binary, rare array<long>"), "candidate-sets")
+                .groupBy("bucket").applyInArrow(lambda table: _repeated(table, bits), "share int, bucket int, sets binary, "
+                                                "lengths binary, shingles binary, counts binary"))
+    sizes = sets.select("set_id", "n_shingles", F.pmod("set_id", F.lit(_shares(bits))).cast("int").alias("share"))
+    candidates = staged(sizes.groupBy("share").cogroup(repeated.groupBy("share")).applyInArrow(
+        lambda own, found: _candidates(own, found, bits),
+        "set_id long, n_shingles long, shingles binary, rare array<long>"), "candidate-sets")
     near = staged(connected_components(shared_key_edges(
         candidates.select("set_id", F.explode("rare").alias("shingle")), "set_id", "shingle")), "neighbourhoods")
     sizes = staged(near.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "neighbourhood-sizes")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)

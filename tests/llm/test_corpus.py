@@ -7,9 +7,12 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import uuid
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -254,6 +257,40 @@ def test_common_passages_do_not_meet_in_one_task(spark, monkeypatch, tmp_path):
     assert max(rows) < 0.05 * sum(rows)
 
 
+def test_repeated_shingles_come_back_in_few_rows(spark, monkeypatch, tmp_path):
+    # Made-up texts in pairs of near copies, so that almost every shingle of every text is repeated.
+    r, texts = random.Random(3), []
+    for i in range(600):
+        texts.append(f"{texts[-1]} end" if i % 2 else " ".join(f"w{r.randrange(10**9)}" for _ in range(150)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count, seen = near_duplicates._repeated, str(tmp_path)
+
+    def counted(table, bits):
+        found = count(table, bits)
+        with open(f"{seen}/{uuid.uuid4()}", "w") as out:
+            out.write(str(found.num_rows))
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_repeated", counted)
+    got = {x.doc_id: x.component_id for x in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+    assert 0 < sum(int(f.read_text()) for f in tmp_path.iterdir()) <= 3 * 600  # not one for each set and bucket
+
+
+def test_cutting_shingles_takes_little_memory():
+    # Made-up texts with about two million different shingles.
+    r = random.Random(6)
+    texts = [" ".join(map(str, (r.randrange(10**6) for _ in range(2000)))) for _ in range(1010)]
+    common = SimpleNamespace(value=np.arange(10, dtype=np.uint64))
+    tracemalloc.start()
+    try:
+        for _ in near_duplicates._by_bucket(6, common)(iter([pa.record_batch({"text": texts})])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 150_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_unlike_documents_stand_alone(spark):
     docs = spark.createDataFrame([(1, "one two three four five six seven eight nine"), (2, "a b c d e f g h i j k")],
                                  "doc_id long, text string")
