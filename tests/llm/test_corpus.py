@@ -14,6 +14,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -125,6 +126,28 @@ def test_tokens_equal_those_of_tiktoken(tokens):
     assert [codec.decode(ids) for ids in encoded] == [t.encode() for t in texts]
 
 
+def test_texts_are_split_as_by_the_pattern():
+    r, find = random.Random(3), regex.compile(byte_bpe.SPLIT_PATTERN).findall
+    kinds = ["''", "strevmld", " ", "\n\t \r\x1c\x85", "éß漢ー", "0٣½", "#*.,!😀\u0301'"]
+    texts = [["".join(r.choice(r.choice(kinds)) for _ in range(r.randint(0, 12))) for _ in range(r.randint(0, 6))] for _ in range(500)]
+    texts.append(["".join(f"{chr(i)}a'{chr(i)} " for i in range(0, 0x110000, 37) if not 0xD800 <= i < 0xE000)])
+    for splitter in (byte_bpe.PieceSplitter(), byte_bpe.PatternSplitter(byte_bpe.SPLIT_PATTERN)):
+        for batch in texts:
+            pieces, bounds = splitter.split(batch)
+            found = [piece.decode() for piece in pieces.to_pylist()]
+            assert [found[a:b] for a, b in zip(bounds, bounds[1:])] == [find(text) for text in batch]
+
+
+def test_new_words_are_encoded_side_by_side(tokens):
+    r = random.Random(4)
+    words = [" " + "".join(r.choices("abcdeghilmnorstuéü", k=r.randint(3, 14))) for _ in range(5000)]
+    codec = byte_bpe.TextCodec(tokens)
+    encoded = codec.encode(words)
+    compared = len(codec.pairs.apart)  # pairs of tokens that were looked at one at a time
+    assert encoded == [byte_bpe.pack(byte_bpe.PrefixEncoder(codec.pairs, word.encode()).tokens()) for word in words]
+    assert 5 * compared < len(codec.pairs.apart)
+
+
 def test_appends_and_edits_encode_as_from_the_start(tokens):
     pairs, r = byte_bpe.BytePairs(tokens), random.Random(2)
     data = "the quick brown fox jumps over the lazy dog ".encode() * 6
