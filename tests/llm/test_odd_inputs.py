@@ -13,6 +13,7 @@ import corpus_pipeline
 from almoner.llm import jobs, language, main_text, mixing, personal_data, toxicity, warc
 from almoner.llm.columns import gather, in_pieces
 from almoner.llm.training_pages import PageComposer
+from almoner.sources import sinks
 
 # Names that operators give to their own columns, or did.
 CLASHING = ("_checked", "_found", "_latest", "_sure", "_terms", "pieces", "row", "size", "digest", "refers")
@@ -52,9 +53,9 @@ def test_empty_tables_give_empty_results(spark, small, tmp_path):
 
 def test_stores_of_hadoop_are_found_under_their_other_name(monkeypatch):
     opened = []
-    monkeypatch.setattr(warc.fs, "FileSystem", type("Stores", (), {"from_uri": staticmethod(opened.append)}))
+    monkeypatch.setattr(sinks.fs, "FileSystem", type("Stores", (), {"from_uri": staticmethod(opened.append)}))
     for path in ("s3a://bucket/a", "s3n://bucket/a", "s3://bucket/s3a://", "file:///a", "/a"):
-        warc.open_store(path)
+        sinks.open_store(path)
     assert opened == ["s3://bucket/a", "s3://bucket/a", "s3://bucket/s3a://", "/a", "/a"]
 
 
